@@ -21,7 +21,11 @@ def coerce_rating(value: Column) -> Column:
 def json_value_type(value: Column) -> Column:
     """Coarse JSON type of a variant: integer, number, string, boolean,
     null or other.  Null when the value is absent."""
-    t = F.schema_of_variant(value)
+    return json_type_name(value, F.schema_of_variant(value))
+
+
+def json_type_name(value: Column, t: Column) -> Column:
+    """``json_value_type`` from an already computed ``schema_of_variant``."""
     return (F.when(value.isNull(), F.lit(None).cast("string"))
             .when(t.isin("TINYINT", "SMALLINT", "INT", "BIGINT")
                   | t.rlike(r"^DECIMAL\(\d+,0\)$"), F.lit("integer"))

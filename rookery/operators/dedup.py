@@ -33,7 +33,10 @@ class Deduplicated:
 
 def first_copy_wins(games: DataFrame, uuid: str = "uuid", url: str = "game_url",
                     seq: str = "seq") -> Deduplicated:
-    """Keep the first game (smallest ``seq``) of every dedup key."""
+    """Keep the first game (smallest ``seq``) of every dedup key.
+
+    ``seq`` names the order column; any orderable type works (a struct of
+    several order fields included)."""
     keyed = games.withColumn("_key", dedup_key(F.col(uuid), F.col(url)))
     with_key = keyed.filter(F.col("_key").isNotNull())
     winners = with_key.groupBy("_key").agg(

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from rookery.operators.dedup import first_copy_wins
 from rookery.operators.ordering import docs_seq
 from rookery.operators.sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_small
-from rookery.sources.documents import document_catalog
+from rookery.sources.documents import document_catalog, typed_game_columns
 from rookery.sources.feed import EXTRA_COLUMNS, GAME_COLUMNS, feed_deliveries
 from rookery.sources.tables import RawTables
 from rookery.sources.traverse import (Traversal, event_order, require_tournaments,
@@ -26,19 +26,9 @@ from rookery.functions.urls import DEFAULT_API_BASE
 
 def docs_games(traversal: Traversal) -> DataFrame:
     """Listed games of docs events in the wide games schema."""
-    g = traversal.games
-
-    def side(name: str) -> list:
-        node = F.col(f"game.{name}")
-        return [
-            node.getField("present").alias(f"{name}_present"),
-            node.getField("username").alias(f"{name}_username"),
-            node.getField("rating").alias(f"{name}_rating"),
-            node.getField("result").alias(f"{name}_result"),
-            node.getField("rating_type").alias(f"{name}_rating_type"),
-            node.getField("rating_json").alias(f"{name}_rating_json"),
-        ]
-
+    g = typed_game_columns(traversal.games)
+    sides = [f"{s}_{f}" for s in ("white", "black")
+             for f in ("present", "username", "rating", "result", "rating_type", "rating_json")]
     return g.select(
         "event", "round_number", "group_number",
         docs_seq(F.col("event_ord"), F.col("round_pos"), F.col("group_pos"),
@@ -48,10 +38,10 @@ def docs_games(traversal: Traversal) -> DataFrame:
         F.col("game.rules").alias("rules"),
         F.col("game.time_class").alias("time_class"),
         F.col("game.rated").alias("rated"),
-        *side("white"), *side("black"),
+        *sides,
         F.lit("docs").alias("source"), "event_ord",
         F.col("game.time_control").alias("time_control"),
-        F.col("game.end_time").alias("end_time"),
+        "end_time",
         F.lit(None).cast("bigint").alias("feed_id"),
         F.lit(None).cast("int").alias("board"),
         F.lit(None).cast("timestamp").alias("ingested_at"),
@@ -87,13 +77,19 @@ class Ingest:
 
 def ingest(tables: RawTables, api_base: str = DEFAULT_API_BASE,
            strict: bool = True,
-           broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> Ingest:
+           broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+           only_events: list[str] | None = None) -> Ingest:
     """Build the lazy ingest plan over the raw tables.
 
     With ``strict`` (the default) a docs event without a usable tournament
-    document raises ``MissingTournamentError``.
+    document raises ``MissingTournamentError``.  ``only_events`` restricts
+    ingest to some registry events while keeping their place in the full
+    registry order (so ``seq`` values match a full ingest).
     """
-    events = broadcast_if_small(event_order(tables.registry), broadcast_rows)
+    ordered = event_order(tables.registry)
+    if only_events is not None:
+        ordered = ordered.filter(F.col("event").isin(*only_events))
+    events = broadcast_if_small(ordered, broadcast_rows)
     catalog = document_catalog(tables.api_docs, api_base)
     traversal = traverse(events, catalog, api_base)
     if strict:

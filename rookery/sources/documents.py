@@ -12,35 +12,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rookery.functions.ratings import coerce_rating, json_value_type
+from rookery.functions.ratings import coerce_rating, json_type_name
 from rookery.functions.urls import DEFAULT_API_BASE, document_kind
 
 # Why a stored document cannot be used.
 HTTP_ERROR, CORRUPT, JSON_NULL, OK = "http_error", "corrupt", "json_null", "ok"
 
 
-def _side(game: Column, side: str) -> Column:
-    node = F.variant_get(game, f"$.{side}", "variant")
-    rating = F.variant_get(game, f"$.{side}.rating", "variant")
-    return F.struct(
-        (node.isNotNull() & ~F.is_variant_null(node)).alias("present"),
-        F.try_variant_get(game, f"$.{side}.username", "string").alias("username"),
-        coerce_rating(rating).alias("rating"),
-        F.try_variant_get(game, f"$.{side}.result", "string").alias("result"),
-        json_value_type(rating).alias("rating_type"),
-        F.to_json(rating).alias("rating_json"),
-    )
-
-
-def _end_time(game: Column) -> Column:
-    value = F.variant_get(game, "$.end_time", "variant")
-    is_number = json_value_type(value).isin("integer", "number")
-    return F.when(is_number, F.timestamp_seconds(
-        F.try_variant_get(value, "$", "double")))
-
-
 def _game(game: Column) -> Column:
-    """The used fields of one game object of a group document."""
+    """The used fields of one game object of a group document.
+
+    Scalar fields are read as text; the sides and the end time stay small
+    variants and are typed after the games are exploded (see
+    ``typed_game_columns``), outside this per-element lambda.
+    """
     return F.struct(
         F.try_variant_get(game, "$.url", "string").alias("url"),
         F.try_variant_get(game, "$.uuid", "string").alias("uuid"),
@@ -48,10 +33,47 @@ def _game(game: Column) -> Column:
         F.try_variant_get(game, "$.time_class", "string").alias("time_class"),
         F.try_variant_get(game, "$.time_control", "string").alias("time_control"),
         F.try_variant_get(game, "$.rated", "boolean").alias("rated"),
-        _end_time(game).alias("end_time"),
-        _side(game, "white").alias("white"),
-        _side(game, "black").alias("black"),
+        F.variant_get(game, "$.end_time", "variant").alias("end_time"),
+        F.variant_get(game, "$.white", "variant").alias("white"),
+        F.variant_get(game, "$.black", "variant").alias("black"),
+    )
+
+
+def typed_game_columns(game: DataFrame, prefix: str = "game") -> DataFrame:
+    """Type the variant parts of exploded games: sides (presence, username,
+    coerced rating with its JSON type and text, result) and the end time.
+
+    Works in flat projections so each JSON type is computed once per value.
+    """
+    g = prefix
+    step = game.select(
+        "*",
+        *[F.variant_get(F.col(f"{g}.{s}"), "$.rating", "variant").alias(f"_{s}_rv")
+          for s in ("white", "black")],
+        F.schema_of_variant(F.col(f"{g}.end_time")).alias("_et_t"),
+    )
+    step = step.select(
+        "*",
+        *[F.schema_of_variant(F.col(f"_{s}_rv")).alias(f"_{s}_rt") for s in ("white", "black")],
     )
+    out = []
+    for s in ("white", "black"):
+        node = F.col(f"{g}.{s}")
+        rv, rt = F.col(f"_{s}_rv"), F.col(f"_{s}_rt")
+        out += [
+            (node.isNotNull() & ~F.is_variant_null(node)).alias(f"{s}_present"),
+            F.try_variant_get(node, "$.username", "string").alias(f"{s}_username"),
+            coerce_rating(rv).alias(f"{s}_rating"),
+            F.try_variant_get(node, "$.result", "string").alias(f"{s}_result"),
+            json_type_name(rv, rt).alias(f"{s}_rating_type"),
+            F.to_json(rv).alias(f"{s}_rating_json"),
+        ]
+    et = F.col(f"{g}.end_time")
+    is_number = json_type_name(et, F.col("_et_t")).isin("integer", "number")
+    out.append(F.when(is_number, F.timestamp_seconds(F.try_variant_get(et, "$", "double")))
+               .alias("end_time"))
+    return step.select("*", *out).drop("_white_rv", "_black_rv", "_et_t", "_white_rt",
+                                       "_black_rt")
 
 
 def payload_reason(http_status: Column, body: Column, parsed: Column) -> Column:

@@ -174,10 +174,10 @@ def boosted_trainer(rounds: int = 400, max_depth: int = 4, learning_rate: float
         def fit_one(lab: str):
             gbt = GBTClassifier(
                 featuresCol="_raw_features", labelCol=f"_is_{lab}",
-                predictionCol=f"_pred_{lab}", probabilityCol=f"_prob_{lab}",
-                rawPredictionCol=f"_rawpred_{lab}", maxIter=rounds, maxDepth=max_depth,
+                predictionCol=f"_pred_{lab}", maxIter=rounds, maxDepth=max_depth,
                 stepSize=learning_rate, subsamplingRate=subsample,
                 featureSubsetStrategy=str(colsample), seed=seed)
+            gbt.setProbabilityCol(f"_prob_{lab}").setRawPredictionCol(f"_rawpred_{lab}")
             return gbt.fit(data)
 
         try:

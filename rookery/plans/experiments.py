@@ -59,7 +59,7 @@ def fit_run(spec: ModelSpec, split_rows: DataFrame, split: str) -> Run:
 
 
 def run_grid(specs: list[ModelSpec], split_rows: DataFrame, splits: list[str],
-             parallelism: int = 4) -> list[Run]:
+             parallelism: int = 12) -> list[Run]:
     """Fit every (model, split) pair, up to ``parallelism`` at a time."""
     tasks = [(s, sp) for sp in splits for s in specs]
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(tasks)))) as pool:

@@ -11,7 +11,9 @@ from rookery.operators.splits import (SplitSet, complete_cases, default_splits,
                                       temporal_name, temporal_test_events)
 from rookery.plans.dataset import OutcomeDataset, build_outcome_dataset
 from rookery.plans.ingest import Ingest, ingest
-from rookery.session import checkpoint_root
+from rookery.operators.sizing import spread_if_underpartitioned
+from rookery.session import checkpoint_root, work_path
+from rookery.sources.documents import document_catalog
 from rookery.sources.tables import RawTables, load_tables
 
 
@@ -30,13 +32,26 @@ class Workspace:
     def tables(self) -> RawTables:
         return load_tables(self.spark, self.tables_dir)
 
+    def _materialize(self, df: DataFrame, name: str) -> DataFrame:
+        path = work_path(self.spark, name)
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
+
+    @cached_property
+    def catalog(self) -> DataFrame:
+        """The parsed document catalog, written once to the shared folder so
+        that every action of a job reads it instead of parsing again."""
+        return self._materialize(
+            document_catalog(spread_if_underpartitioned(self.tables.api_docs)), "catalog")
+
     @cached_property
     def ingest(self) -> Ingest:
-        return ingest(self.tables)
+        return ingest(self.tables, catalog=self.catalog)
 
     @cached_property
     def games(self) -> DataFrame:
-        return self.ingest.games
+        """Deduplicated games (wide schema), written once per job."""
+        return self._materialize(self.ingest.games, "games")
 
     @cached_property
     def dataset(self) -> OutcomeDataset:

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from rookery.operators.dedup import first_copy_wins
 from rookery.operators.ordering import docs_seq
-from rookery.operators.sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_small
+from rookery.operators.sizing import (DEFAULT_BROADCAST_ROWS, broadcast_if_small,
+                                     spread_if_underpartitioned)
 from rookery.sources.documents import document_catalog, typed_game_columns
 from rookery.sources.feed import EXTRA_COLUMNS, GAME_COLUMNS, feed_deliveries
 from rookery.sources.tables import RawTables
@@ -78,25 +79,28 @@ class Ingest:
 def ingest(tables: RawTables, api_base: str = DEFAULT_API_BASE,
            strict: bool = True,
            broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-           only_events: list[str] | None = None) -> Ingest:
+           only_events: list[str] | None = None,
+           catalog: DataFrame | None = None) -> Ingest:
     """Build the lazy ingest plan over the raw tables.
 
     With ``strict`` (the default) a docs event without a usable tournament
     document raises ``MissingTournamentError``.  ``only_events`` restricts
     ingest to some registry events while keeping their place in the full
-    registry order (so ``seq`` values match a full ingest).
+    registry order (so ``seq`` values match a full ingest).  ``catalog``
+    passes an already built (for instance written) document catalog.
     """
     ordered = event_order(tables.registry)
     if only_events is not None:
         ordered = ordered.filter(F.col("event").isin(*only_events))
     events = broadcast_if_small(ordered, broadcast_rows)
-    catalog = document_catalog(tables.api_docs, api_base)
+    if catalog is None:
+        catalog = document_catalog(spread_if_underpartitioned(tables.api_docs), api_base)
     traversal = traverse(events, catalog, api_base)
     if strict:
         require_tournaments(traversal)
     wide = GAME_COLUMNS + EXTRA_COLUMNS
     deliveries = docs_games(traversal).select(*wide).unionByName(
-        feed_deliveries(tables.game_feed, events).select(*wide))
+        feed_deliveries(spread_if_underpartitioned(tables.game_feed), events).select(*wide))
     dedup = first_copy_wins(deliveries)
     return Ingest(
         events=events, catalog=catalog, traversal=traversal,

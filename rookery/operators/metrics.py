@@ -23,8 +23,9 @@ def _div(a: Column, b: Column) -> Column:
     return F.when(b != 0, a.cast("double") / b.cast("double")).otherwise(F.lit(0.0))
 
 
-def row_log_loss(y_true: Column = F.col("y_true")) -> Column:
+def row_log_loss(y_true: Column | None = None) -> Column:
     """-ln of the clipped, renormalised probability of the true label."""
+    y_true = F.col("y_true") if y_true is None else y_true
     clipped = {lab: F.least(F.greatest(F.col(f"proba_{lab}"), F.lit(PROBA_CLIP)), F.lit(1.0))
                for lab in LABELS}
     total = clipped["win"] + clipped["draw"] + clipped["loss"]

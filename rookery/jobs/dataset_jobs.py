@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rookery.functions.ratings import elo_expectation, rating_columns
 from rookery.jobs.common import Workspace
+from rookery.jobs.ingest_jobs import INGESTED_GAMES_SQL
 from rookery.operators import form as form_ops
 from rookery.operators.filters import KEPT, with_outcomes
 from rookery.plans.reports import leakage_audit
@@ -203,3 +204,246 @@ def custom_feature_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
     ws = Workspace(spark, tables_dir)
     registry = default_registry().register(RATING_BAND_BLOCK).register(EXPERIENCE_BLOCK)
     return _build(ws.games, ws.ingest.accounts, registry).rows
+
+
+# DuckDB statements of the dataset queries, over the raw tables registered as
+# views.  They extend the ingested-games statement with the fair-play set,
+# outcomes, labels, drop reasons and form, each stated the plain way: form is
+# the fold of every earlier-round entry of the player, in order.
+GAME_REASONS_SQL = INGESTED_GAMES_SQL + r"""
+, removals AS (
+  SELECT unnest(json_extract_string(u.j, '$.fair_play_removals[*]')) AS username, g.event
+  FROM g JOIN usable u ON u.url = g.g_url
+), accounts AS (
+  SELECT DISTINCT lower(username) AS username
+  FROM (SELECT username FROM removals UNION ALL SELECT username FROM fair_play_notices)
+  WHERE username IS NOT NULL
+), outcomes AS (
+  SELECT *,
+    CASE WHEN white_result = 'win' THEN 'win'
+         WHEN white_result IN ('checkmated', 'timeout', 'resigned', 'lose', 'abandoned',
+                               'kingofthehill', 'threecheck', 'bughousepartnerlose') THEN 'loss'
+         WHEN white_result IN ('agreed', 'repetition', 'stalemate', 'insufficient', '50move',
+                               'timevsinsufficient') THEN 'draw' END AS white_outcome,
+    CASE WHEN black_result = 'win' THEN 'win'
+         WHEN black_result IN ('checkmated', 'timeout', 'resigned', 'lose', 'abandoned',
+                               'kingofthehill', 'threecheck', 'bughousepartnerlose') THEN 'loss'
+         WHEN black_result IN ('agreed', 'repetition', 'stalemate', 'insufficient', '50move',
+                               'timevsinsufficient') THEN 'draw' END AS black_outcome
+  FROM games
+), labeled AS (
+  SELECT *,
+    CASE WHEN white_outcome IS NOT NULL
+          AND (black_outcome IS NULL
+               OR black_outcome = CASE white_outcome WHEN 'win' THEN 'loss'
+                                                      WHEN 'loss' THEN 'win' ELSE 'draw' END)
+         THEN white_outcome END AS label
+  FROM outcomes
+), flagged AS (
+  SELECT *,
+    coalesce(lower(white_username) IN (SELECT username FROM accounts), false) AS white_flagged,
+    coalesce(lower(black_username) IN (SELECT username FROM accounts), false) AS black_flagged
+  FROM labeled
+), reasons AS (
+  SELECT *,
+    CASE WHEN rules IS DISTINCT FROM 'chess' THEN 'wrong_rules'
+         WHEN time_class IS DISTINCT FROM 'blitz' THEN 'not_blitz'
+         WHEN NOT coalesce(rated, false) THEN 'unrated'
+         WHEN white_flagged OR black_flagged THEN 'fair_play'
+         WHEN label IS NULL THEN 'unlabelable'
+         ELSE 'kept' END AS reason
+  FROM flagged
+)
+"""
+
+FORM_SQL = GAME_REASONS_SQL + r"""
+, entries AS (
+  SELECT seq, 'white' AS side, 0 AS side_ix, event, round_number,
+         lower(white_username) AS player,
+         CASE white_outcome WHEN 'win' THEN 1.0::DOUBLE WHEN 'draw' THEN 0.5::DOUBLE
+                            WHEN 'loss' THEN 0.0::DOUBLE END AS score
+  FROM outcomes WHERE white_username IS NOT NULL AND white_username <> ''
+  UNION ALL
+  SELECT seq, 'black', 1, event, round_number, lower(black_username),
+         CASE black_outcome WHEN 'win' THEN 1.0::DOUBLE WHEN 'draw' THEN 0.5::DOUBLE
+                            WHEN 'loss' THEN 0.0::DOUBLE END
+  FROM outcomes WHERE black_username IS NOT NULL AND black_username <> ''
+), snap_keys AS (
+  SELECT DISTINCT event, round_number, player FROM entries
+), hist AS (
+  SELECT k.event, k.round_number, k.player,
+         list(e.score ORDER BY e.round_number, e.seq, e.side_ix)
+           FILTER (WHERE e.score IS NOT NULL) AS h
+  FROM snap_keys k LEFT JOIN entries e
+    ON e.event = k.event AND e.player = k.player AND e.round_number < k.round_number
+  GROUP BY k.event, k.round_number, k.player
+), snapshots AS (
+  SELECT event, round_number, player,
+    coalesce(list_sum(h), 0.0)::DOUBLE AS points_pre,
+    coalesce(len(h), 0)::BIGINT AS games_played,
+    coalesce(list_reduce(list_prepend(0.0::DOUBLE, h), lambda acc, x:
+      CASE WHEN x = 0.5 THEN 0.0::DOUBLE
+           WHEN x = 1.0 THEN CASE WHEN acc > 0 THEN acc + 1 ELSE 1.0::DOUBLE END
+           ELSE CASE WHEN acc < 0 THEN acc - 1 ELSE -1.0::DOUBLE END END), 0)::BIGINT AS streak,
+    coalesce(list_avg(list_slice(h, greatest(len(h) - 2, 1), len(h))), 0.5)::DOUBLE
+      AS recent_winrate
+  FROM hist
+), with_form AS (
+  SELECT r.*,
+    coalesce(ws.points_pre, 0.0)::DOUBLE AS in_tourn_white_points_pre,
+    coalesce(bs.points_pre, 0.0)::DOUBLE AS in_tourn_black_points_pre,
+    (coalesce(ws.points_pre, 0.0) - coalesce(bs.points_pre, 0.0))::DOUBLE
+      AS in_tourn_points_diff_pre,
+    coalesce(ws.streak, 0)::BIGINT AS in_tourn_white_streak,
+    coalesce(bs.streak, 0)::BIGINT AS in_tourn_black_streak,
+    coalesce(ws.games_played, 0)::BIGINT AS in_tourn_white_games_played,
+    coalesce(bs.games_played, 0)::BIGINT AS in_tourn_black_games_played,
+    coalesce(ws.recent_winrate, 0.5)::DOUBLE AS in_tourn_white_recent_winrate,
+    coalesce(bs.recent_winrate, 0.5)::DOUBLE AS in_tourn_black_recent_winrate
+  FROM reasons r
+  LEFT JOIN snapshots ws ON ws.event = r.event AND ws.round_number = r.round_number
+                        AND ws.player = lower(nullif(r.white_username, ''))
+  LEFT JOIN snapshots bs ON bs.event = r.event AND bs.round_number = r.round_number
+                        AND bs.player = lower(nullif(r.black_username, ''))
+), dataset AS (
+  SELECT event, round_number, group_number, game_url, label, white_rating, black_rating,
+    white_rating - black_rating AS rating_diff, abs(white_rating - black_rating) AS abs_rating_diff,
+    (white_rating + black_rating) / 2.0::DOUBLE AS mean_rating,
+    1.0::DOUBLE / (1.0::DOUBLE + pow(10.0::DOUBLE, -(white_rating - black_rating) / 400.0::DOUBLE))
+      AS elo_expected_white,
+    in_tourn_white_points_pre, in_tourn_black_points_pre, in_tourn_points_diff_pre,
+    in_tourn_white_streak, in_tourn_black_streak, in_tourn_white_games_played,
+    in_tourn_black_games_played, in_tourn_white_recent_winrate, in_tourn_black_recent_winrate
+  FROM with_form WHERE reason = 'kept'
+)
+"""
+
+SIDE_OUTCOMES_SQL = GAME_REASONS_SQL + "SELECT seq, white_outcome, black_outcome FROM outcomes"
+
+GAME_LABELS_SQL = GAME_REASONS_SQL + "SELECT seq, label FROM labeled"
+
+ELO_EXPECTATION_SQL = INGESTED_GAMES_SQL + r"""
+SELECT seq, 1.0::DOUBLE / (1.0::DOUBLE + pow(10.0::DOUBLE,
+         -(white_rating - black_rating) / 400.0::DOUBLE)) AS elo_expected_white
+FROM games
+"""
+
+RATING_FEATURES_SQL = INGESTED_GAMES_SQL + r"""
+SELECT seq, white_rating, black_rating, white_rating - black_rating AS rating_diff,
+       abs(white_rating - black_rating) AS abs_rating_diff,
+       (white_rating + black_rating) / 2.0::DOUBLE AS mean_rating
+FROM games
+"""
+
+DROP_REASONS_SQL = GAME_REASONS_SQL + "SELECT seq, event, reason FROM reasons"
+
+DATASET_FUNNEL_SQL = GAME_REASONS_SQL + r"""
+SELECT count(*) AS total,
+       count(*) FILTER (WHERE reason = 'wrong_rules') AS dropped_wrong_rules,
+       count(*) FILTER (WHERE reason = 'not_blitz') AS dropped_not_blitz,
+       count(*) FILTER (WHERE reason = 'unrated') AS dropped_unrated,
+       count(*) FILTER (WHERE reason = 'fair_play') AS dropped_fair_play,
+       count(*) FILTER (WHERE reason = 'unlabelable') AS dropped_unlabelable,
+       count(*) FILTER (WHERE reason = 'kept') AS kept
+FROM reasons
+"""
+
+UNLABELABLE_GAMES_SQL = GAME_REASONS_SQL + r"""
+SELECT seq, CASE WHEN white_outcome IS NULL THEN 'white_unknown' ELSE 'contradiction' END AS cause,
+       white_result, black_result
+FROM reasons WHERE reason = 'unlabelable'
+"""
+
+LABEL_DISTRIBUTION_SQL = GAME_REASONS_SQL + r"""
+, counts AS (SELECT label, count(*) AS n FROM reasons WHERE reason = 'kept' GROUP BY label)
+SELECT label, n, n / sum(n) OVER () AS share,
+       CAST(row_number() OVER (ORDER BY n DESC, label) AS INTEGER) AS rank
+FROM counts
+"""
+
+PLAYER_GAMES_SQL = FORM_SQL + "SELECT seq, side, event, round_number, player, score FROM entries"
+
+PLAYER_ROUND_LOAD_SQL = FORM_SQL + r"""
+SELECT event, round_number, player, count(*) AS games, count(score) AS scored,
+       coalesce(sum(score), 0.0)::DOUBLE AS points
+FROM entries GROUP BY event, round_number, player
+"""
+
+FINAL_STANDINGS_SQL = FORM_SQL + r"""
+, totals AS (
+  SELECT event, player, count(*) AS games, count(score) AS scored,
+         coalesce(sum(score), 0.0)::DOUBLE AS points,
+         count(*) FILTER (WHERE score = 1.0) AS wins, count(*) FILTER (WHERE score = 0.5) AS draws,
+         count(*) FILTER (WHERE score = 0.0) AS losses
+  FROM entries GROUP BY event, player
+)
+SELECT t.*, (1 + (SELECT count(*) FROM totals o WHERE o.event = t.event
+                  AND o.points > t.points))::BIGINT AS place
+FROM totals t
+"""
+
+FORM_SNAPSHOTS_SQL = FORM_SQL + r"""
+SELECT event, round_number, player, points_pre, games_played, streak, recent_winrate
+FROM snapshots
+"""
+
+FORM_FEATURES_SQL = FORM_SQL + r"""
+SELECT seq, in_tourn_white_points_pre, in_tourn_black_points_pre, in_tourn_points_diff_pre,
+       in_tourn_white_streak, in_tourn_black_streak, in_tourn_white_games_played,
+       in_tourn_black_games_played, in_tourn_white_recent_winrate, in_tourn_black_recent_winrate
+FROM with_form
+"""
+
+OUTCOME_DATASET_SQL = FORM_SQL + "SELECT * FROM dataset"
+
+COMPLETE_CASES_SQL = FORM_SQL + r"""
+SELECT * FROM dataset
+WHERE label IS NOT NULL AND round_number IS NOT NULL AND white_rating IS NOT NULL
+  AND black_rating IS NOT NULL AND rating_diff IS NOT NULL AND abs_rating_diff IS NOT NULL
+  AND mean_rating IS NOT NULL AND NOT isnan(mean_rating)
+  AND elo_expected_white IS NOT NULL AND NOT isnan(elo_expected_white)
+"""
+
+RATING_GAP_CALIBRATION_SQL = FORM_SQL + r"""
+SELECT CAST(floor(rating_diff / 100.0) * 100 AS BIGINT) AS bucket, count(*) AS games,
+       avg(CASE label WHEN 'win' THEN 1.0 WHEN 'draw' THEN 0.5 ELSE 0.0 END)::DOUBLE AS white_score,
+       avg(elo_expected_white) AS expected,
+       (avg(CASE label WHEN 'win' THEN 1.0 WHEN 'draw' THEN 0.5 ELSE 0.0 END)
+        - avg(elo_expected_white))::DOUBLE AS gap
+FROM dataset WHERE rating_diff IS NOT NULL GROUP BY 1
+"""
+
+EVENT_OUTCOME_SUMMARY_SQL = GAME_REASONS_SQL + r"""
+, kept AS (SELECT * FROM reasons WHERE reason = 'kept'),
+names AS (
+  SELECT event, lower(white_username) AS p FROM kept
+  UNION SELECT event, lower(black_username) FROM kept
+)
+SELECT k.event, count(*) AS games, count(*) FILTER (WHERE label = 'win') AS wins,
+       count(*) FILTER (WHERE label = 'draw') AS draws,
+       count(*) FILTER (WHERE label = 'loss') AS losses,
+       ((count(*) FILTER (WHERE label = 'win')) + 0.5 * (count(*) FILTER (WHERE label = 'draw')))
+         / count(*)::DOUBLE AS white_score,
+       avg(1.0::DOUBLE / (1.0::DOUBLE + pow(10.0::DOUBLE,
+           -(white_rating - black_rating) / 400.0::DOUBLE))) AS mean_expected,
+       (SELECT count(*) FROM names n WHERE n.event = k.event AND n.p IS NOT NULL AND n.p <> '')
+         AS players
+FROM kept k GROUP BY k.event
+"""
+
+FAIR_PLAY_DROPPED_GAMES_SQL = GAME_REASONS_SQL + r"""
+, ties AS (
+  SELECT DISTINCT lower(username) AS username, event FROM removals WHERE username IS NOT NULL
+  UNION
+  SELECT DISTINCT lower(username), event FROM fair_play_notices
+  WHERE username IS NOT NULL AND event IS NOT NULL
+)
+SELECT seq, event,
+  CASE WHEN white_flagged AND black_flagged THEN 'both'
+       WHEN white_flagged THEN 'white' ELSE 'black' END AS flagged_side,
+  NOT ((white_flagged AND EXISTS (SELECT 1 FROM ties t WHERE t.username = lower(white_username)
+                                  AND t.event = reasons.event))
+       OR (black_flagged AND EXISTS (SELECT 1 FROM ties t WHERE t.username = lower(black_username)
+                                     AND t.event = reasons.event))) AS other_event_only
+FROM reasons WHERE reason = 'fair_play'
+"""

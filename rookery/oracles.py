@@ -7,6 +7,38 @@ lives beside the job it checks; this module only collects it by query name.
 
 from __future__ import annotations
 
+from rookery.jobs import dataset_jobs as D
+from rookery.jobs import ingest_jobs as I
+from rookery.jobs import stream_jobs as S
+
 
 def oracle_queries() -> dict[str, str]:
-    return {}
+    return {
+        "ingest_games": I.INGEST_GAMES_SQL,
+        "payload_status": I.PAYLOAD_STATUS_SQL,
+        "feed_redeliveries": I.FEED_REDELIVERIES_SQL,
+        "tournament_traverse": I.TOURNAMENT_TRAVERSE_SQL,
+        "round_group_numbers": I.ROUND_GROUP_NUMBERS_SQL,
+        "missing_payloads": I.MISSING_PAYLOADS_SQL,
+        "fair_play_accounts": I.FAIR_PLAY_ACCOUNTS_SQL,
+        "game_dedup_report": I.GAME_DEDUP_REPORT_SQL,
+        "side_outcomes": D.SIDE_OUTCOMES_SQL,
+        "game_labels": D.GAME_LABELS_SQL,
+        "elo_expectation": D.ELO_EXPECTATION_SQL,
+        "rating_features": D.RATING_FEATURES_SQL,
+        "drop_reasons": D.DROP_REASONS_SQL,
+        "dataset_funnel": D.DATASET_FUNNEL_SQL,
+        "unlabelable_games": D.UNLABELABLE_GAMES_SQL,
+        "fair_play_dropped_games": D.FAIR_PLAY_DROPPED_GAMES_SQL,
+        "label_distribution": D.LABEL_DISTRIBUTION_SQL,
+        "rating_gap_calibration": D.RATING_GAP_CALIBRATION_SQL,
+        "event_outcome_summary": D.EVENT_OUTCOME_SUMMARY_SQL,
+        "player_games": D.PLAYER_GAMES_SQL,
+        "player_round_load": D.PLAYER_ROUND_LOAD_SQL,
+        "final_standings": D.FINAL_STANDINGS_SQL,
+        "form_snapshots": D.FORM_SNAPSHOTS_SQL,
+        "form_features": D.FORM_FEATURES_SQL,
+        "build_outcome_dataset": D.OUTCOME_DATASET_SQL,
+        "complete_cases": D.COMPLETE_CASES_SQL,
+        "stream_ingest_lag": S.STREAM_INGEST_LAG_SQL,
+    }

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -203,25 +205,56 @@ def run_experiment(ws: Workspace, specs: list[ModelSpec], root: str,
     return ws.spark.read.parquet(f"{root}/comparison"), runs, paths
 
 
+@dataclass(frozen=True)
+class FinishedExperiment:
+    """Written results of one experiment: run-log tables, comparison,
+    leaderboard, the split rows and the saved models."""
+
+    root: str
+    paths: dict
+
+    def table(self, name: str) -> str:
+        return self.paths.get(name, f"{self.root}/{name}")
+
+
+# Experiments finished in this application, by (application, tables, name).
+# Later jobs of the same session read the written results instead of fitting
+# the same grid again.
+_FINISHED: dict[tuple[str, str, str], FinishedExperiment] = {}
+
+
+def default_experiment(spark: SparkSession, tables_dir: str) -> FinishedExperiment:
+    """The six default models on the default splits, run once per session."""
+    key = (spark.sparkContext.applicationId, tables_dir.rstrip("/"), EXPERIMENT)
+    done = _FINISHED.get(key)
+    if done is None:
+        ws = Workspace(spark, tables_dir)
+        root = work_path(spark, "experiment")
+        ws.splits.union().write.mode("overwrite").parquet(f"{root}/splits")
+        _, _, paths = run_experiment(ws, default_model_specs(ws.dataset.features), root)
+        done = FinishedExperiment(root, paths)
+        _FINISHED[key] = done
+    return done
+
+
 def train_compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Six models on the pooled and temporal splits: headline test metrics."""
-    ws = Workspace(spark, tables_dir)
-    compare, _, _ = run_experiment(ws, default_model_specs(ws.dataset.features),
-                                   work_path(spark, "experiment"))
-    return compare.select(*X.COMPARE_COLUMNS)
+    """Six models on the pooled and temporal splits: headline test metrics.
+    Writes the run log, saves every model and ranks them per split."""
+    done = default_experiment(spark, tables_dir)
+    return spark.read.parquet(done.table("comparison")).select(*X.COMPARE_COLUMNS)
 
 
 def leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Models ranked by ascending log loss within each split."""
-    return X.leaderboard(train_compare_models(spark, tables_dir))
+    done = default_experiment(spark, tables_dir)
+    return spark.read.parquet(done.table("leaderboard")).select(
+        "split", "model", "log_loss", "accuracy", "rank")
 
 
 def run_log_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The metrics table of the run log: one row per run and metric."""
-    ws = Workspace(spark, tables_dir)
-    _, _, paths = run_experiment(ws, default_model_specs(ws.dataset.features),
-                                 work_path(spark, "experiment"))
-    return spark.read.parquet(paths["metrics"]).filter(
+    done = default_experiment(spark, tables_dir)
+    return spark.read.parquet(done.table("metrics")).filter(
         ~F.col("metric").startswith("confusion_")).select(
         "experiment", "run_name", "model", "split", "metric", "value")
 
@@ -238,18 +271,17 @@ def fit_evaluate(spark: SparkSession, tables_dir: str, model: str = "logistic",
 
 
 def score_saved_models(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Save every fitted model, reload it and score its split's test rows."""
-    ws = Workspace(spark, tables_dir)
-    root = work_path(spark, "models")
-    split_rows = ws.splits.union()
-    runs = X.run_grid(default_model_specs(ws.dataset.features), split_rows, ws.splits.names)
+    """Reload every model the experiment saved and score its split's test
+    rows with the reloaded model."""
+    done = default_experiment(spark, tables_dir)
+    split_rows = spark.read.parquet(done.table("splits"))
+    runs = spark.read.parquet(done.table("runs")).select("model", "split", "model_path") \
+        .orderBy("split", "model").collect()
     out = None
     for r in runs:
-        path = f"{root}/{X.run_name(r.model_name, r.split)}"
-        r.model.write().overwrite().save(path)
         _, test = X.split_parts(split_rows, r.split)
-        scored = predict(PipelineModel.load(path), test).select(
-            F.lit(r.model_name).alias("model"), F.lit(r.split).alias("split"), "event",
+        scored = predict(PipelineModel.load(r.model_path), test).select(
+            F.lit(r.model).alias("model"), F.lit(r.split).alias("split"), "event",
             "game_url", F.col("label").alias("y_true"), "y_pred", "proba_win",
             "proba_draw", "proba_loss")
         out = scored if out is None else out.unionByName(scored)

@@ -35,6 +35,23 @@ def _side_columns(game: str, side: str) -> list:
     ]
 
 
+def flat_feed(game_feed: DataFrame) -> DataFrame:
+    """The used fields of feed rows, flattened straight after the scan so
+    that Parquet reads only those nested columns (never the PGN text)."""
+    return game_feed.select(
+        "feed_id", "event", "round_number", "group_number", "board", "ingested_at",
+        F.col("game.url").alias("game_url"),
+        F.col("game.uuid").alias("uuid"),
+        F.col("game.rules").alias("rules"),
+        F.col("game.time_class").alias("time_class"),
+        F.col("game.rated").alias("rated"),
+        F.col("game.time_control").alias("time_control"),
+        F.col("game.end_time").alias("end_time"),
+        *_side_columns("game", "white"),
+        *_side_columns("game", "black"),
+    )
+
+
 def feed_deliveries(game_feed: DataFrame, events: DataFrame) -> DataFrame:
     """Feed rows of registry events with source ``feed``, flattened to the
     wide games schema, each with its place in the game order.
@@ -46,7 +63,7 @@ def feed_deliveries(game_feed: DataFrame, events: DataFrame) -> DataFrame:
     """
     feed_events = events.filter(F.col("source") == "feed").select(
         F.col("event"), "event_ord")
-    rows = game_feed.join(feed_events, "event")
+    rows = flat_feed(game_feed).join(feed_events, "event")
     slot = Window.partitionBy("event", "round_number", "group_number", "board") \
         .orderBy("feed_id")
     rows = rows.withColumn("delivery", F.row_number().over(slot) - 1)
@@ -54,15 +71,9 @@ def feed_deliveries(game_feed: DataFrame, events: DataFrame) -> DataFrame:
         "event", "round_number", "group_number",
         feed_seq(F.col("event_ord"), F.col("round_number"), F.col("group_number"),
                  F.col("board"), F.col("delivery")).alias("seq"),
-        F.col("game.url").alias("game_url"),
-        F.col("game.uuid").alias("uuid"),
-        F.col("game.rules").alias("rules"),
-        F.col("game.time_class").alias("time_class"),
-        F.col("game.rated").alias("rated"),
-        *_side_columns("game", "white"),
-        *_side_columns("game", "black"),
-        F.lit("feed").alias("source"), "event_ord",
-        F.col("game.time_control").alias("time_control"),
-        F.col("game.end_time").alias("end_time"),
+        "game_url", "uuid", "rules", "time_class", "rated",
+        *[f"{s}_{f}" for s in ("white", "black")
+          for f in ("present", "username", "rating", "result", "rating_type", "rating_json")],
+        F.lit("feed").alias("source"), "event_ord", "time_control", "end_time",
         "feed_id", "board", "ingested_at",
     )

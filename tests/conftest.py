@@ -14,7 +14,7 @@ sys.path.insert(0, str(Path(__file__).resolve().parent))
 def spark(tmp_path_factory):
     from rookery.session import build_session
     ckpt = tmp_path_factory.mktemp("checkpoints")
-    session = build_session("local[4]", app_name="rookery-tests", conf={
+    session = build_session("local[*]", app_name="rookery-tests", conf={
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",

@@ -22,6 +22,7 @@ def oracle_queries() -> dict[str, str]:
         "missing_payloads": I.MISSING_PAYLOADS_SQL,
         "fair_play_accounts": I.FAIR_PLAY_ACCOUNTS_SQL,
         "game_dedup_report": I.GAME_DEDUP_REPORT_SQL,
+        "event_ingest_summary": I.EVENT_INGEST_SUMMARY_SQL,
         "side_outcomes": D.SIDE_OUTCOMES_SQL,
         "game_labels": D.GAME_LABELS_SQL,
         "elo_expectation": D.ELO_EXPECTATION_SQL,

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from rookery.jobs.common import Workspace
 from rookery.operators import metrics as M
 from rookery.operators import splits as S
-from rookery.operators.models import (ModelSpec, balanced_weights, default_model_specs,
-                                      label_counts, predict, train_majority, train_prior)
+from rookery.operators.models import (ModelSpec, default_model_specs, predict, train_majority,
+                                      train_prior)
 from rookery.plans import experiments as X
 from rookery.plans.dataset import DATASET_TYPES
 from rookery.session import work_path
@@ -23,10 +23,6 @@ EXPERIMENT = "outcome-models"
 
 # --- splits -----------------------------------------------------------------
 
-def complete_case_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Workspace(spark, tables_dir).modeling
-
-
 def pooled_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact stratified 75/25 split of the complete cases (seed 42)."""
     return S.pooled_split(Workspace(spark, tables_dir).modeling, 0.25, 42)
@@ -323,7 +319,3 @@ def export_dataset_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     csv_path = write_dataset(back, f"{root}/dataset.CSV")
     schema = ", ".join(f"`{c}` {DATASET_TYPES[c]}" for c in rows.columns)
     return load_dataset(spark, csv_path, schema)
-
-
-def class_weights_map(ws: Workspace) -> dict[str, float]:
-    return balanced_weights(label_counts(_temporal_train(ws)))

@@ -21,7 +21,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from rookery.llm.chunks import SPACE, Chunks, after_wide_space, chunked, flat_utf8, numbered, span_hashes, text_batches
+from rookery.llm.chunks import SPACE, Chunks, after_wide_space, chunked, flat_utf8, match_edges, numbered, span_hashes, text_batches
 
 #: How the rank files' vocabularies split texts into words.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -180,8 +180,7 @@ def split_chunks(chunks: list[bytes], pattern: str) -> tuple[list[bytes], Chunks
     for i in order[int(together.sum()) :].tolist():
         matches += find(chunks[i].decode("utf-8"))
     flat = np.frombuffer(data, np.uint8)
-    letters = np.append(np.flatnonzero((flat & 0xC0) != 0x80), len(flat))
-    edges = letters[np.concatenate([[0], np.cumsum(np.fromiter(map(len, matches), np.int64, len(matches)))])]
+    edges = match_edges(data, matches)
     index, seen = numbered(span_hashes(flat, edges[:-1], edges[1:]))
     ends = np.searchsorted(edges[:-1], np.concatenate([[0], np.cumsum(np.diff(bounds)[order])]))
     words = [data[a:b] for a, b in zip(edges[seen].tolist(), edges[seen + 1].tolist())]

@@ -105,6 +105,12 @@ def after_wide_space(data: np.ndarray, at: np.ndarray) -> np.ndarray:
     return two | general | other
 
 
+def match_edges(data: bytes, matches: list[str]) -> np.ndarray:
+    """Where consecutive matches that cover all of ``data`` begin and end in bytes."""
+    letters = np.append(np.flatnonzero((np.frombuffer(data, np.uint8) & 0xC0) != 0x80), len(data))
+    return letters[np.concatenate([[0], np.cumsum(np.fromiter(map(len, matches), np.int64, len(matches)))])]
+
+
 @dataclass(frozen=True)
 class Chunks:
     """Texts as sequences of repeated chunks."""

@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from rookery.llm.chunks import flat_utf8, mix, text_batches
 from rookery.llm.fitting import fit_fold, sample_rows
@@ -195,11 +196,15 @@ def _index(found, grams: np.ndarray, idf: np.ndarray, prior: float) -> ExampleIn
     return ExampleIndex(grams, idf, found.id.to_numpy(), found.label.to_numpy(np.float64), slots, weights, cuts, peaks, float((quiet.sum() + prior) / (len(quiet) + 1)), prior)
 
 
-def score_toxicity(documents: DataFrame, index: ExampleIndex, id_col: str = "doc_id", text_col: str = "text", neighbours: int = 15) -> DataFrame:
+def score_toxicity(documents: DataFrame, index: ExampleIndex, id_col: str = "doc_id", text_col: str = "text", neighbours: int = 15, keep_columns: bool = False) -> DataFrame:
     """(id, toxicity, evidence) per document; evidence lists the voting examples
-    and their cosines. Null and empty texts get the score of texts without any term."""
+    and their cosines. Null and empty texts get the score of texts without any term.
+    With ``keep_columns`` the documents' other columns come along, but for those
+    named toxicity and evidence."""
     shared = documents.sparkSession.sparkContext.broadcast(index)
-    kind = documents.schema[id_col].dataType.simpleString()
+    rest = [c for c in documents.columns if keep_columns and c not in (id_col, "toxicity", "evidence")]
+    documents = documents.select(id_col, F.col(text_col).alias("scored_text_"), *rest)
+    schema = StructType([f for f in documents.schema if f.name != "scored_text_"]).add("toxicity", "double").add("evidence", ArrayType(StructType().add("id", "long").add("cosine", "double")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = shared.value
@@ -208,9 +213,9 @@ def score_toxicity(documents: DataFrame, index: ExampleIndex, id_col: str = "doc
         for batch in text_batches(batches, 1):
             votes = [index.vote(t, w, neighbours) for t, w in term_vectors(batch.column(1), place, index.idf)]
             proof = [[{"id": int(i), "cosine": float(c)} for i, c in zip(ids, cosines)] for _, ids, cosines in votes]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([v[0] for v in votes], pa.float64()), pa.array(proof, evidence)], [id_col, "toxicity", "evidence"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), *batch.columns[2:], pa.array([v[0] for v in votes], pa.float64()), pa.array(proof, evidence)], schema.names)
 
-    return documents.select(id_col, text_col).mapInArrow(run, f"`{id_col}` {kind}, toxicity double, evidence array<struct<id: bigint, cosine: double>>")
+    return documents.mapInArrow(run, schema)
 
 
 def labelled_texts(documents: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> DataFrame:

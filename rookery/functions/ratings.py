@@ -25,10 +25,12 @@ def json_value_type(value: Column) -> Column:
 
 
 def json_type_name(value: Column, t: Column) -> Column:
-    """``json_value_type`` from an already computed ``schema_of_variant``."""
+    """``json_value_type`` from an already computed ``schema_of_variant``.
+
+    JSON integers parse as integers; a decimal without fraction digits was
+    written as a float, like ``2245.0``."""
     return (F.when(value.isNull(), F.lit(None).cast("string"))
-            .when(t.isin("TINYINT", "SMALLINT", "INT", "BIGINT")
-                  | t.rlike(r"^DECIMAL\(\d+,0\)$"), F.lit("integer"))
+            .when(t.isin("TINYINT", "SMALLINT", "INT", "BIGINT"), F.lit("integer"))
             .when(t.isin("FLOAT", "DOUBLE") | t.startswith("DECIMAL"), F.lit("number"))
             .when(t == "STRING", F.lit("string"))
             .when(t == "BOOLEAN", F.lit("boolean"))
@@ -36,6 +38,13 @@ def json_type_name(value: Column, t: Column) -> Column:
             .otherwise(F.lit("other")))
 
 
+def json_number_text(value: Column, t: Column) -> Column:
+    """The JSON text of a variant; whole floats keep their ``.0``, which a
+    variant's own text drops."""
+    whole = t.rlike(r"^DECIMAL\(\d+,0\)$")
+    return F.when(whole, F.concat(F.to_json(value), F.lit(".0"))).otherwise(F.to_json(value))
+
+
 def elo_expectation(white_rating: Column, black_rating: Column,
                     scale: float = ELO_SCALE) -> Column:
     """White's expected score 1 / (1 + 10^(-(W - B) / scale)); null if a

@@ -17,6 +17,7 @@ from rookery.plans import experiments as X
 from rookery.plans.dataset import DATASET_TYPES
 from rookery.session import work_path
 from rookery.sources.files import load_dataset, write_dataset
+from rookery.sources.tables import tables_version
 
 EXPERIMENT = "outcome-models"
 
@@ -213,15 +214,16 @@ class FinishedExperiment:
         return self.paths.get(name, f"{self.root}/{name}")
 
 
-# Experiments finished in this application, by (application, tables, name).
-# Later jobs of the same session read the written results instead of fitting
-# the same grid again.
-_FINISHED: dict[tuple[str, str, str], FinishedExperiment] = {}
+# Experiments finished in this application, by the version of the tables.  Later
+# jobs over unchanged tables read the written results instead of fitting the same
+# grid again; changed tables are fitted anew.
+_FINISHED: dict[tuple, FinishedExperiment] = {}
 
 
 def default_experiment(spark: SparkSession, tables_dir: str) -> FinishedExperiment:
     """The six default models on the default splits, run once per session."""
-    key = (spark.sparkContext.applicationId, tables_dir.rstrip("/"), EXPERIMENT)
+    key = (spark.sparkContext.applicationId, EXPERIMENT, *tables_version(
+        spark, tables_dir, ["meet_registry", "api_docs", "game_feed", "fair_play_notices"]))
     done = _FINISHED.get(key)
     if done is None:
         ws = Workspace(spark, tables_dir)

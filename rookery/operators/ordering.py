@@ -2,57 +2,43 @@
 
 All games form one order: events in registry order, then docs games by
 (round position, group position, game position) and feed games by
-(round, group, board, delivery).  ``seq`` packs that order into one bigint so
-that no global sort or window over games is ever needed:
-
-    bits 43..62  event ordinal          (< 2^20 events)
-    docs: bits 35..42 round position, 21..34 group position, 0..20 game position
-    feed: bits 35..42 round number,   21..34 group number,   7..20 board,
-          0..6 delivery (0-based rank of feed_id within the board)
-
-A value outside its field raises instead of silently breaking the order.
-``seq >> BLOCK_SHIFT`` names a block of at most 128 neighbouring groups of one
-round, used to pre-aggregate ordered form summaries in bounded pieces.
+(round, group, board, feed id).  ``seq`` numbers an event's games along that
+order, and its upper bits hold the event's ordinal, so no global sort or window
+over games is ever needed.  Rounds, groups, boards and redeliveries have no
+fixed ranges: a group's first number is the count of games in the event's
+earlier groups.
+
+``seq >> BLOCK_SHIFT`` names a block of at most 4096 neighbouring games, used to
+pre-aggregate ordered form summaries in bounded pieces.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-EVENT_SHIFT = 43
-ROUND_SHIFT = 35
-GROUP_SHIFT = 21
-BOARD_SHIFT = 7
-BLOCK_SHIFT = 28
-
-_LIMITS = {"event": 1 << 20, "round": 1 << 8, "group": 1 << 14,
-           "game": 1 << 21, "board": 1 << 14, "delivery": 1 << 7}
-
+EVENT_SHIFT = 32
+BLOCK_SHIFT = 12
 
-def _field(value: Column, name: str, shift: int) -> Column:
-    v = value.cast("bigint")
-    bad = v.isNull() | (v < 0) | (v >= _LIMITS[name])
-    return F.when(bad, F.raise_error(F.concat(
-        F.lit(f"game order: {name} out of range: "), v.cast("string")))
-    ).otherwise(F.shiftleft(v, shift))
 
+def number_games(games: DataFrame, round_key: str, group_key: str, place: str) -> DataFrame:
+    """``games`` with ``seq``, from ``event_ord``, the keys that order rounds and
+    groups of an event, and the 0-based ``place`` in the group.
 
-def docs_seq(event_ord: Column, round_pos: Column, group_pos: Column,
-             game_pos: Column) -> Column:
-    return (_field(event_ord, "event", EVENT_SHIFT)
-            + _field(round_pos, "round", ROUND_SHIFT)
-            + _field(group_pos, "group", GROUP_SHIFT)
-            + _field(game_pos, "game", 0))
+    Only one small row per group is windowed; games meet it in a plain join."""
+    keys = ["event_ord", round_key, group_key]
+    earlier = Window.partitionBy("event_ord").orderBy(round_key, group_key) \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    groups = games.groupBy(*keys).agg((F.max(place) + 1).alias("_size"))
+    first = groups.select(*keys, F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_first"))
+    seq = F.shiftleft(F.col("event_ord").cast("bigint"), EVENT_SHIFT) + F.col("_first") + F.col(place)
+    return games.join(first, keys).withColumn("seq", seq.cast("bigint")).drop("_first")
 
 
-def feed_seq(event_ord: Column, round_number: Column, group_number: Column,
-             board: Column, delivery: Column) -> Column:
-    return (_field(event_ord, "event", EVENT_SHIFT)
-            + _field(round_number, "round", ROUND_SHIFT)
-            + _field(group_number, "group", GROUP_SHIFT)
-            + _field(board, "board", BOARD_SHIFT)
-            + _field(delivery, "delivery", 0))
+def place_in_group(*order: str) -> Column:
+    """The 0-based place of a feed game among the deliveries of its group."""
+    group = Window.partitionBy("event_ord", "round_number", "group_number").orderBy(*order)
+    return (F.row_number().over(group) - 1).cast("bigint")
 
 
 def block_of(seq: Column) -> Column:

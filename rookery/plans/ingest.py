@@ -9,15 +9,17 @@ collected on the way.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rookery.operators.dedup import first_copy_wins
-from rookery.operators.ordering import docs_seq
+from rookery.operators.dedup import Deduplicated, first_copy_wins
+from rookery.operators.ordering import number_games
 from rookery.operators.sizing import (DEFAULT_BROADCAST_ROWS, broadcast_if_small,
                                      spread_if_underpartitioned)
 from rookery.sources.documents import document_catalog, typed_game_columns
+from rookery.session import checkpoint_root
 from rookery.sources.feed import EXTRA_COLUMNS, GAME_COLUMNS, feed_deliveries
 from rookery.sources.tables import RawTables
 from rookery.sources.traverse import (Traversal, event_order, require_tournaments,
@@ -32,8 +34,9 @@ def docs_games(traversal: Traversal) -> DataFrame:
              for f in ("present", "username", "rating", "result", "rating_type", "rating_json")]
     return g.select(
         "event", "round_number", "group_number",
-        docs_seq(F.col("event_ord"), F.col("round_pos"), F.col("group_pos"),
-                 F.col("game_pos")).alias("seq"),
+        F.col("round_pos").cast("bigint").alias("round_key"),
+        F.col("group_pos").cast("bigint").alias("group_key"),
+        (F.col("game_pos") - 1).cast("bigint").alias("place"),
         F.col("game.url").alias("game_url"),
         F.col("game.uuid").alias("uuid"),
         F.col("game.rules").alias("rules"),
@@ -69,12 +72,33 @@ class Ingest:
     events: DataFrame        # registry with event_ord
     catalog: DataFrame       # one row per stored url
     traversal: Traversal
-    deliveries: DataFrame    # all games before dedup, wide schema
-    games: DataFrame         # deduplicated games, wide schema
-    dropped: DataFrame       # games removed as duplicates
+    placed: DataFrame        # all games before dedup, with their place in the order
     accounts: DataFrame      # fair-play account set (lower-cased)
     account_ties: DataFrame  # (username, event) of each flag
 
+    @cached_property
+    def deliveries(self) -> DataFrame:
+        """All games before dedup, wide schema.  The walk over documents and feed
+        is written once to the shared folder: numbering and dedup read it
+        several times."""
+        checkpoint_root(self.placed.sparkSession)
+        numbered = number_games(self.placed.checkpoint(), "round_key", "group_key", "place")
+        return numbered.select(*GAME_COLUMNS, *EXTRA_COLUMNS)
+
+    @cached_property
+    def _deduplicated(self) -> Deduplicated:
+        return first_copy_wins(self.deliveries)
+
+    @property
+    def games(self) -> DataFrame:
+        """Deduplicated games, wide schema."""
+        return self._deduplicated.kept
+
+    @property
+    def dropped(self) -> DataFrame:
+        """Games removed as duplicates."""
+        return self._deduplicated.dropped
+
 
 def ingest(tables: RawTables, api_base: str = DEFAULT_API_BASE,
            strict: bool = True,
@@ -98,13 +122,13 @@ def ingest(tables: RawTables, api_base: str = DEFAULT_API_BASE,
     traversal = traverse(events, catalog, api_base)
     if strict:
         require_tournaments(traversal)
-    wide = GAME_COLUMNS + EXTRA_COLUMNS
+    order = ["round_key", "group_key", "place"]
+    wide = [c for c in GAME_COLUMNS + EXTRA_COLUMNS if c != "seq"] + order
     deliveries = docs_games(traversal).select(*wide).unionByName(
         feed_deliveries(spread_if_underpartitioned(tables.game_feed), events).select(*wide))
-    dedup = first_copy_wins(deliveries)
     return Ingest(
         events=events, catalog=catalog, traversal=traversal,
-        deliveries=deliveries, games=dedup.kept, dropped=dedup.dropped,
+        placed=deliveries,
         accounts=fair_play_accounts(traversal.removals, tables.notices),
         account_ties=fair_play_ties(traversal.removals, tables.notices),
     )

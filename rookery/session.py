@@ -2,9 +2,9 @@
 
 Jobs that write intermediate tables (to cut lineage, or because writing is
 their purpose) put them under the folder named by ``spark.checkpoint.dir``,
-which on a cluster is a shared, durable location.  The helpers here never
-invent a machine-local folder: a caller that runs without that setting (a
-unit test, say) must set it first.
+which on a cluster is a shared, durable location.  Without that setting they
+use a folder below ``spark.sql.warehouse.dir``.  That is for tests and trials
+on one machine; a cluster must name a shared folder.
 """
 
 from __future__ import annotations

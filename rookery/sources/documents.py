@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rookery.functions.ratings import coerce_rating, json_type_name
+from rookery.functions.ratings import coerce_rating, json_number_text, json_type_name
 from rookery.functions.urls import DEFAULT_API_BASE, document_kind
 
 # Why a stored document cannot be used.
@@ -66,7 +66,7 @@ def typed_game_columns(game: DataFrame, prefix: str = "game") -> DataFrame:
             coerce_rating(rv).alias(f"{s}_rating"),
             F.try_variant_get(node, "$.result", "string").alias(f"{s}_result"),
             json_type_name(rv, rt).alias(f"{s}_rating_type"),
-            F.to_json(rv).alias(f"{s}_rating_json"),
+            json_number_text(rv, rt).alias(f"{s}_rating_json"),
         ]
     et = F.col(f"{g}.end_time")
     is_number = json_type_name(et, F.col("_et_t")).isin("integer", "number")
@@ -91,6 +91,8 @@ def document_catalog(api_docs: DataFrame,
     groups (array<string>), games (array<struct>), removals (array<string>).
     Repeated rows of one URL are identical copies, so any copy stands for all.
     """
+    # A repeated key is valid JSON; its last value counts.
+    api_docs.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     parsed = F.try_parse_json(F.col("body"))
     doc = api_docs.select(
         "url",

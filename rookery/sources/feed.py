@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rookery.operators.ordering import feed_seq
+from rookery.operators.ordering import place_in_group
 
 # The columns every games table carries, whatever the source.
 GAME_COLUMNS = [
@@ -54,23 +54,21 @@ def flat_feed(game_feed: DataFrame) -> DataFrame:
 
 def feed_deliveries(game_feed: DataFrame, events: DataFrame) -> DataFrame:
     """Feed rows of registry events with source ``feed``, flattened to the
-    wide games schema, each with its place in the game order.
+    wide games schema, each with its round, group and place in the game order
+    (``round_key``, ``group_key``, ``place``).
 
     ``events`` is the output of ``event_order`` (already size-checked for
-    broadcast by the caller).  The delivery rank orders repeated deliveries of
-    one board by ``feed_id``; its window is partitioned by the board, a group
-    of a handful of rows.
+    broadcast by the caller).  Within a group, boards come in order and repeated
+    deliveries of a board by ``feed_id``.
     """
     feed_events = events.filter(F.col("source") == "feed").select(
         F.col("event"), "event_ord")
     rows = flat_feed(game_feed).join(feed_events, "event")
-    slot = Window.partitionBy("event", "round_number", "group_number", "board") \
-        .orderBy("feed_id")
-    rows = rows.withColumn("delivery", F.row_number().over(slot) - 1)
     return rows.select(
         "event", "round_number", "group_number",
-        feed_seq(F.col("event_ord"), F.col("round_number"), F.col("group_number"),
-                 F.col("board"), F.col("delivery")).alias("seq"),
+        F.col("round_number").cast("bigint").alias("round_key"),
+        F.col("group_number").cast("bigint").alias("group_key"),
+        place_in_group("board", "feed_id").alias("place"),
         "game_url", "uuid", "rules", "time_class", "rated",
         *[f"{s}_{f}" for s in ("white", "black")
           for f in ("present", "username", "rating", "result", "rating_type", "rating_json")],

@@ -10,6 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 MEET_REGISTRY_SCHEMA = (
     "event_pos BIGINT, label STRING, slug STRING, starts_at TIMESTAMP, "
@@ -61,3 +62,17 @@ def load_tables(spark: SparkSession, tables_dir: str) -> RawTables:
         game_feed=read_table(spark, tables_dir, "game_feed"),
         notices=read_table(spark, tables_dir, "fair_play_notices"),
     )
+
+
+def tables_version(spark: SparkSession, tables_dir: str, names: list[str]) -> tuple:
+    """What identifies the present content of the named tables: their files with
+    size and time of change."""
+    meta = F.col("_metadata")
+    found = []
+    for name in names:
+        files = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet").select(
+            meta["file_path"].alias("path"), meta["file_size"].alias("size"),
+            meta["file_modification_time"].cast("double").alias("changed"))
+        each = F.xxhash64("path", "size", "changed")
+        found.append((name, *files.distinct().agg(F.count("*"), F.bit_xor(each)).first()))
+    return (tables_dir.rstrip("/"), *found)

@@ -2,24 +2,48 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rookery.session import checkpoint_root
 
 
-def components(links: DataFrame) -> DataFrame:
+#: Links that one task can finish: a few megabytes. More are contracted first.
+FINISH_LINKS = 200_000
+
+
+def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The component of every id among few links."""
+    rows = list(batches)
+    if not rows:
+        return
+    a, b = (np.concatenate([r.column(c).to_numpy() for r in rows]) for c in (0, 1))
+    ids, place = np.unique(np.concatenate([a, b]), return_inverse=True)
+    a, b = place[: len(a)], place[len(a) :]
+    label = np.arange(len(ids))
+    while (label[a] != label[b]).any():
+        x, y = label[a], label[b]
+        np.minimum.at(label, np.maximum(x, y), np.minimum(x, y))
+        while (label[label] != label).any():
+            label = label[label]
+    yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(ids[label])], ["id", "component"])
+
+
+def components(links: DataFrame, finish_links: int = FINISH_LINKS) -> DataFrame:
     """(id, component) for every id in ``links`` (columns a and b, longs); the
     component is the smallest id that links reach.
 
-    Each round, every id joins its smallest neighbour and the links between the
-    joined ids remain. Stars vanish in one round, chains in a logarithmic number.
+    While there are many links, every id joins its smallest neighbour in rounds, and
+    the links between the joined ids remain. Stars vanish in one round, chains in a logarithmic number.
     Rounds are checkpointed in the shared folder, so lost executors cost one round."""
     checkpoint_root(links.sparkSession)
     edges = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a < b").distinct().checkpoint()
     found = None
-    while edges.count():
+    while edges.count() > finish_links:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         joined = both.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("low")).select("id", F.least("id", "low").alias("low"))
         if found is None:
@@ -38,9 +62,11 @@ def components(links: DataFrame) -> DataFrame:
             .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
             .where("a < b").distinct().checkpoint()
         )
+    rest = edges.coalesce(1).mapInArrow(_finish, "id long, component long").checkpoint()
     if found is None:
-        return edges.select(F.col("a").alias("id"), F.col("b").alias("component"))
-    return found
+        return rest
+    last = rest.select(F.col("id").alias("component"), F.col("component").alias("low"))
+    return found.join(last, "component", "left").select("id", F.coalesce("low", "component").alias("component"))
 
 
 def smallest_reachable(adjacent: np.ndarray) -> np.ndarray:

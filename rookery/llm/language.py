@@ -92,7 +92,7 @@ def fit_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
-        for batch in text_batches(batches, 0):
+        for batch in text_batches(batches, 0, 4 << 20):
             counts, langs = gram_counts(batch.column(0), buckets), np.array(batch.column(1).to_pylist(), object)
             for lang in set(langs.tolist()):
                 # Square roots keep a few long texts from outweighing all others.

@@ -9,6 +9,7 @@ import hashlib
 import numpy as np
 import pytest
 
+from rookery.llm.components import components
 from rookery.llm.embedding_links import embedding_links
 from rookery.llm.top_k import top_inner_products
 from rookery.llm.warc import archive_pages, read_warc, write_warc
@@ -41,6 +42,16 @@ def test_links_equal_brute_force(vectors):
     assert embedding_links(frame.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("finish", [0, 10, 10_000])
+def test_components_of_chains_stars_and_rings(spark, finish):
+    draw = np.random.default_rng(1)
+    ids = draw.permutation(200)
+    links = [*zip(ids[:60], ids[1:60]), *((ids[60], i) for i in ids[61:120]), *zip(ids[120:150], np.roll(ids[120:150], 1)), (ids[199], ids[199])]
+    frame = spark.createDataFrame([(int(a), int(b)) for a, b in links], "a long, b long")
+    want = {int(i): int(part.min()) for part in (ids[:60], ids[60:120], ids[120:150]) for i in part}
+    assert {r.id: r.component for r in components(frame, finish).collect()} == want
+
+
 def test_top_k_equals_brute_force(vectors):
     rows, frame = vectors
     whole = np.append(np.floor(256 * rows), np.zeros((1, 16)), 0).astype(int)

@@ -26,31 +26,38 @@ class SortedLists:
         self.order = np.argsort(rows, axis=0, kind="stable")
         self.sorted = np.take_along_axis(rows, self.order, 0)
 
-    def best(self, query: np.ndarray, k: int, skip: int = -1) -> tuple[np.ndarray, np.ndarray]:
-        """The k best candidates and their scores, by score and then place; ``skip`` takes no part."""
+    def best(self, queries: np.ndarray, k: int, own: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Each query's k best candidates and their scores, by score and then place.
+
+        All queries read the lists together, so one product of matrices gives a bound
+        for every query and candidate. A positive weight reads its list from the top,
+        a negative one from the bottom. ``own`` is each query's own place, which takes
+        no part, or -1."""
         n, width = self.rows.shape
-        up = query >= 0
-        read, dims = np.zeros(n), np.arange(width)
-        missing = np.ones((n, width))
-        worst = query * np.where(up, self.sorted[0], self.sorted[-1])
-        left = np.arange(n)[np.arange(n) != skip]
-        depth, step = 0, max(1, n // 4)
-        while depth < n:
+        weights = np.concatenate([np.maximum(queries, 0), np.minimum(queries, 0)], 1)
+        # What is known of each component: its value once read, the list's far end before.
+        top, bottom = np.tile(self.sorted[0], (n, 1)), np.tile(self.sorted[-1], (n, 1))
+        found: list = [None] * len(queries)
+        open_, dims, depth, step = np.arange(len(queries)), np.arange(width), 0, max(1, n // 4)
+        while len(open_):
             to = min(n, depth + step)
-            at = np.where(up[None], n - 1 - np.arange(depth, to)[:, None], np.arange(depth, to)[:, None])
-            rows = self.order[at, dims]
-            read += np.bincount(rows.ravel(), (self.sorted[at, dims] * query).ravel(), n)
-            missing[rows, dims] = 0
-            frontier = query * np.where(up, self.sorted[n - to], self.sorted[to - 1])
-            low, high = read[left] + missing[left] @ worst, read[left] + missing[left] @ frontier
-            if len(left) > k:
-                left = left[high >= np.partition(low, len(low) - k)[len(low) - k]]
-            depth = to
-            if len(left) <= max(4 * k, n // 16):
-                break
-        score = self.rows[left] @ query
-        order = np.lexsort((left, -score))[:k]
-        return left[order], score[order]
+            top[self.order[n - to : n - depth], dims] = self.sorted[n - to : n - depth]
+            bottom[self.order[depth:to], dims] = self.sorted[depth:to]
+            # An unread component is no better than the last one read of its list.
+            low = weights[open_] @ np.concatenate([top, bottom], 1).T
+            high = weights[open_] @ np.concatenate([np.maximum(top, self.sorted[n - to]), np.minimum(bottom, self.sorted[to - 1])], 1).T
+            mine = np.flatnonzero(own[open_] >= 0)
+            low[mine, own[open_[mine]]] = high[mine, own[open_[mine]]] = -np.inf
+            least = np.partition(low, max(0, n - k), axis=1)[:, max(0, n - k)]
+            able = (high >= least[:, None]) & (high > -np.inf)
+            done = able.sum(1) <= max(4 * k, n // 16) if to < n else np.full(len(open_), True)
+            for at in np.flatnonzero(done):
+                left = np.flatnonzero(able[at])
+                score = self.rows[left] @ queries[open_[at]]
+                first = np.lexsort((left, -score))[:k]
+                found[open_[at]] = left[first], score[first]
+            open_, depth = open_[~done], to
+        return found
 
 
 def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int = 5, id_col: str = "vec_id", vector_col: str = "embedding", scale: int = 256, block_rows: int = 8192, query_rows: int = 512) -> DataFrame:
@@ -74,11 +81,10 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int = 5, id
         ids, asks, rows = table["id"].to_numpy(), table["asks"].to_numpy(), matrix(table["vector"])
         own, out = ids[~asks], []
         if len(own):
-            lists = SortedLists(rows[~asks])
-            for query, vector in zip(ids[asks], rows[asks]):
-                at = np.searchsorted(own, query)
-                found, score = lists.best(vector, k, int(at) if at < len(own) and own[at] == query else -1)
-                out.append((np.full(len(found), query), own[found], score.astype(np.int64)))
+            asked_ids = ids[asks]
+            at = np.minimum(np.searchsorted(own, asked_ids), len(own) - 1)
+            best = SortedLists(rows[~asks]).best(rows[asks], k, np.where(own[at] == asked_ids, at, -1))
+            out = [(np.full(len(found), query), own[found], score.astype(np.int64)) for query, (found, score) in zip(asked_ids, best)]
         parts = [np.concatenate(x) for x in zip(*out)] if out else [ids[:0]] * 3
         return pa.table(dict(zip(("query_id", "id", "score"), parts)))
 

@@ -20,8 +20,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rookery.operators.upsert import read_table
 from rookery.plans.ingest import games_table, ingest
+from rookery.sources.event_tables import read_table
 from rookery.sources.tables import (API_DOCS_SCHEMA, GAME_FEED_SCHEMA, RawTables)
 
 

@@ -1,8 +1,12 @@
 from __future__ import annotations
 
+import pytest
+
 from rookery.jobs.maintenance_jobs import merge_events
+from rookery.operators.upsert import upsert_games
 from rookery.plans.incremental import IncrementalIngest, arrival_batches
 from rookery.plans.ingest import games_table, ingest
+from rookery.sources.event_tables import EventTable
 from rookery.sources.feed import GAME_COLUMNS
 from rookery.sources.tables import load_tables
 
@@ -12,18 +16,62 @@ def _same(a, b):
     return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
+def _events(merged):
+    return {r.event for r in merged.collect()}
+
+
 def test_merging_later_events_equals_one_full_ingest(spark, small_dir, tmp_path):
     tables = load_tables(spark, small_dir)
     full = games_table(ingest(tables).games)
     order = [r.label for r in tables.registry.orderBy("event_pos").collect()]
     early, late = order[: len(order) // 2], order[len(order) // 2:]
-    table, log = str(tmp_path / "games"), str(tmp_path / "merged")
-    assert merge_events(spark, table, log, games_table(ingest(tables, only_events=early).games),
-                        str(tmp_path)) == sorted(early)
+    table, log = EventTable(spark, str(tmp_path / "games")), str(tmp_path / "merged")
+    assert _events(merge_events(table, log, games_table(ingest(tables, only_events=early).games))) == set(early)
     batch = games_table(ingest(tables, only_events=late).games)
-    assert merge_events(spark, table, log, batch, str(tmp_path)) == sorted(late)
-    assert merge_events(spark, table, log, batch, str(tmp_path)) == []
-    assert _same(spark.read.parquet(table), full)
+    assert _events(merge_events(table, log, batch)) == set(late)
+    assert _events(merge_events(table, log, batch)) == set()
+    assert _same(table.rows(), full)
+    # Without the record of merged events, as after a stop, a repeated merge changes nothing.
+    number = table.number()
+    merge_events(table, str(tmp_path / "other_log"), batch)
+    assert table.number() == number
+
+
+def _games(spark, *rows):
+    kinds = "event string, n int, uuid string, game_url string, round_number int, group_number int"
+    return spark.createDataFrame([(*row, 1, 1) for row in rows], kinds)
+
+
+def _rows(table):
+    return sorted((r.event, r.n, r.uuid) for r in table.rows().collect())
+
+
+def test_event_that_loses_its_last_game_disappears(spark, tmp_path):
+    table = EventTable(spark, str(tmp_path / "games"))
+    upsert_games(table, _games(spark, ("b", 5, "u1", None), ("c", 6, None, None)), ["n"], "n")
+    upsert_games(table, _games(spark, ("a", 1, "u1", None), ("c", 7, None, "")), ["n"], "n")
+    assert _rows(table) == [("a", 1, "u1"), ("c", 6, None), ("c", 7, None)]
+
+
+def test_change_that_stops_before_its_record_is_not_seen(spark, tmp_path, monkeypatch):
+    table = EventTable(spark, str(tmp_path / "games"))
+    assert table.rows() is None and table.number() == 0
+    first = _games(spark, ("a", 2, "u1", None), ("b", 3, "u2", None))
+    later = _games(spark, ("c", 1, "u1", None), ("c", 4, "u2", None))
+    upsert_games(table, first, ["n"], "n")
+    with monkeypatch.context() as patch:
+        patch.setattr(type(later.schema), "json", lambda schema: (_ for _ in ()).throw(RuntimeError("stopped")))
+        with pytest.raises(RuntimeError):
+            upsert_games(table, later, ["n"], "n")
+    assert _rows(table) == [("a", 2, "u1"), ("b", 3, "u2")]
+    upsert_games(table, later, ["n"], "n")
+    assert _rows(table) == [("b", 3, "u2"), ("c", 1, "u1")]
+
+
+def test_table_without_any_row_keeps_its_columns(spark, tmp_path):
+    table = EventTable(spark, str(tmp_path / "games"))
+    upsert_games(table, _games(spark), ["n"], "n")
+    assert table.rows().columns == _games(spark).columns and table.rows().isEmpty()
 
 
 def test_incremental_batches_equal_one_full_ingest(spark, small_dir, tmp_path):

@@ -150,14 +150,15 @@ def chunked(data: np.ndarray, offsets: np.ndarray, with_space: bool) -> Chunks:
     return Chunks([raw[a:b] for a, b in zip(start[first].tolist(), end[first].tolist())], index, rows)
 
 
-def text_batches(batches: Iterator[pa.RecordBatch], column: int, most: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+def text_batches(batches: Iterator[pa.RecordBatch], column: int, most: int = 8 << 20, row_bytes: int = 0) -> Iterator[pa.RecordBatch]:
     """Join small batches and cut large ones to about ``most`` text bytes each,
     so that work per batch is worthwhile and memory stays bounded. A longer
-    text is a batch of its own."""
+    text is a batch of its own. Each row counts ``row_bytes`` more, for work
+    that takes memory by row."""
     held: list[pa.RecordBatch] = []
     total = 0
     for batch in batches:
-        size = np.diff(flat_utf8(batch.column(column))[1])
+        size = np.diff(flat_utf8(batch.column(column))[1]) + row_bytes
         begin = 0
         for i, n in enumerate(size.tolist()):
             if total and total + n > most:

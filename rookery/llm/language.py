@@ -92,7 +92,7 @@ def fit_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
-        for batch in text_batches(batches, 0, 4 << 20):
+        for batch in text_batches(batches, 0, 1 << 20, 1 << 10):
             counts, langs = gram_counts(batch.column(0), buckets), np.array(batch.column(1).to_pylist(), object)
             for lang in set(langs.tolist()):
                 # Square roots keep a few long texts from outweighing all others.
@@ -123,7 +123,7 @@ def identify(documents: DataFrame, model: LanguageModel, text_col: str = "text",
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_batches(batches, place, 4 << 20):
+        for batch in text_batches(batches, place, 1 << 20, 1 << 10):
             model = shared.value
             texts = batch.column(place)
             lettered = np.array([t is not None and any(map(str.isalpha, t)) for t in texts.to_pylist()], bool)

@@ -31,7 +31,7 @@ def signatures(documents: DataFrame, width: int) -> DataFrame:
     two hashes that identify the set, and its label in every tree."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_batches(batches, 1, 8 << 20):
+        for batch in text_batches(batches, 1, 1 << 20):
             sets, bounds = shingle_sets(batch.column(1), width)
             total = np.concatenate([[np.uint64(0)], np.cumsum(sets)])
             folded = np.concatenate([[np.uint64(0)], np.cumsum((sets >> np.uint64(7)) * (sets | np.uint64(1)))])
@@ -135,7 +135,7 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
         return 100 * both >= percent * (size[:, None] + size[None] - both)
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_batches(batches, 1, 4 << 20):
+        for batch in text_batches(batches, 1, 1 << 20):
             sets, bounds = shingle_sets(batch.column(1), width)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(sets.view(np.int64)))], ["id", "shingles"])
 

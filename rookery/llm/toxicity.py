@@ -144,7 +144,7 @@ def fit_examples(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros((2, 1 << _BITS), np.int32)
-        for batch in text_batches(batches, 1, 4 << 20):
+        for batch in text_batches(batches, 1, 1 << 20):
             code, bounds = gram_codes(batch.column(1))
             for label, a, b in zip(batch.column(2).to_pylist(), bounds[:-1].tolist(), bounds[1:].tolist()):
                 own = np.unique(code[a:b])
@@ -164,7 +164,7 @@ def fit_examples(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "t
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grams, idf = shared.value
         place = _places(grams)
-        for batch in text_batches(batches, 1, 4 << 20):
+        for batch in text_batches(batches, 1, 1 << 20):
             found = term_vectors(batch.column(1), place, idf)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([int(x > 0) for x in batch.column(2).to_pylist()], pa.int32()), pa.array([t.tolist() for t, _ in found], pa.list_(pa.int32())), pa.array([w.tolist() for _, w in found], pa.list_(pa.float64()))],
@@ -210,7 +210,7 @@ def score_toxicity(documents: DataFrame, index: ExampleIndex, id_col: str = "doc
         index = shared.value
         place = _places(index.grams)
         evidence = pa.list_(pa.struct([("id", pa.int64()), ("cosine", pa.float64())]))
-        for batch in text_batches(batches, 1, 4 << 20):
+        for batch in text_batches(batches, 1, 1 << 20):
             votes = [index.vote(t, w, neighbours) for t, w in term_vectors(batch.column(1), place, index.idf)]
             proof = [[{"id": int(i), "cosine": float(c)} for i, c in zip(ids, cosines)] for _, ids, cosines in votes]
             yield pa.RecordBatch.from_arrays([batch.column(0), *batch.columns[2:], pa.array([v[0] for v in votes], pa.float64()), pa.array(proof, evidence)], schema.names)

@@ -106,7 +106,7 @@ def cut_pieces(documents: DataFrame, encode: Callable[[pa.Array], tuple[np.ndarr
     cut into pieces of ``capacity``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_batches(batches, 1):
+        for batch in text_batches(batches, 1, 2 << 20):
             ids, bounds = encode(batch.column(1))
             rows = []
             for key, a, b in zip(batch.column(0).to_pylist(), bounds[:-1].tolist(), bounds[1:].tolist()):

@@ -16,7 +16,7 @@ import pyarrow as pa
 from rookery.llm.chunks import Chunks, chunked, flat_utf8, match_edges, numbered, span_hashes
 
 #: Words remembered between batches at most.
-_REMEMBERED = 300_000
+_REMEMBERED = 100_000
 # Letters of Latin-1: no Unicode normalisation or special lower case applies to them.
 _LATIN = "a-zß-öø-ÿ"
 # The vocabulary's own split rule for such words; line breaks mark where chunks end.

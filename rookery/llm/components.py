@@ -16,12 +16,8 @@ from rookery.session import checkpoint_root
 FINISH_LINKS = 200_000
 
 
-def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The component of every id among few links."""
-    rows = list(batches)
-    if not rows:
-        return
-    a, b = (np.concatenate([r.column(c).to_numpy() for r in rows]) for c in (0, 1))
+def spanning(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Fewer links that connect the same ids: from each to the smallest that it reaches."""
     ids, place = np.unique(np.concatenate([a, b]), return_inverse=True)
     a, b = place[: len(a)], place[len(a) :]
     label = np.arange(len(ids))
@@ -30,7 +26,17 @@ def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         np.minimum.at(label, np.maximum(x, y), np.minimum(x, y))
         while (label[label] != label).any():
             label = label[label]
-    yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(ids[label])], ["id", "component"])
+    return ids[label], ids
+
+
+def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The component of every id among few links."""
+    rows = list(batches)
+    if not rows:
+        return
+    a, b = (np.concatenate([r.column(c).to_numpy() for r in rows]) for c in (0, 1))
+    component, ids = spanning(a, b)
+    yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(component)], ["id", "component"])
 
 
 def components(links: DataFrame, finish_links: int = FINISH_LINKS) -> DataFrame:

@@ -75,18 +75,24 @@ class ExampleIndex:
         cosines go to the smaller slot. Examples that share no term are left out."""
         bound = weights @ self.peaks[terms]
         best_slots, best = np.zeros(0, np.int64), np.zeros(0)
-        for block in np.argsort(-bound, kind="stable"):
-            if bound[block] <= 0 or (len(best) == k and bound[block] < best[-1] - 1e-6):
+        order, at, step = np.argsort(-bound, kind="stable"), 0, 4
+        # Blocks are scored in growing groups, the most promising first.
+        while at < len(order):
+            blocks = order[at : at + step]
+            blocks = blocks[bound[blocks] > (best[-1] - 1e-6 if len(best) == k else 0)]
+            if not len(blocks):
                 break
-            score = np.zeros(_BLOCK)
-            for term, weight in zip(terms.tolist(), weights.tolist()):
-                a, b = self.cuts[term, block], self.cuts[term, block + 1]
-                if a < b:
-                    score[self.slots[a:b] - block * _BLOCK] += weight * self.weights[a:b]
+            begin = self.cuts[terms[:, None], blocks].ravel()
+            size = self.cuts[terms[:, None], blocks + 1].ravel() - begin
+            posting = np.arange(size.sum()) + np.repeat(begin - np.cumsum(size) + size, size)
+            score = np.bincount(self.slots[posting], self.weights[posting] * np.repeat(np.repeat(weights, len(blocks)), size))
             found = np.flatnonzero(score)
-            best, best_slots = np.concatenate([best, score[found]]), np.concatenate([best_slots, found + block * _BLOCK])
-            order = np.lexsort((best_slots, -best))[:k]
-            best, best_slots = best[order], best_slots[order]
+            if len(found) > k:
+                found = found[score[found] >= np.partition(score[found], -k)[-k]]
+            best, best_slots = np.concatenate([best, score[found]]), np.concatenate([best_slots, found])
+            first = np.lexsort((best_slots, -best))[:k]
+            best, best_slots = best[first], best_slots[first]
+            at, step = at + step, 2 * step
         return best_slots, best
 
     def vote(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[float, np.ndarray, np.ndarray]:
@@ -119,24 +125,21 @@ def _places(grams: np.ndarray) -> np.ndarray:
     return place
 
 
-def _telling(with_one: np.ndarray, with_any: np.ndarray, ones: int, total: int, least_share: float) -> np.ndarray:
-    """Log-likelihood ratio of each term against the label; 0 for terms of which
-    less than ``least_share`` of the examples have label 1."""
+def _telling(with_one: np.ndarray, with_any: np.ndarray, ones: int, total: int) -> np.ndarray:
+    """Log-likelihood ratio of each term against the label, whichever label it tells for."""
     def part(seen: np.ndarray, expected: np.ndarray) -> np.ndarray:
         return np.where(seen > 0, seen * np.log(np.maximum(seen, 1) / np.maximum(expected, 1e-12)), 0)
 
     share = ones / total
     zero, absent = with_any - with_one, total - with_any
-    ratio = 2 * (part(with_one, with_any * share) + part(zero, with_any * (1 - share)) + part(ones - with_one, absent * share) + part(total - ones - zero, absent * (1 - share)))
-    return np.where(with_one >= least_share * with_any, ratio, 0)
+    return 2 * (part(with_one, with_any * share) + part(zero, with_any * (1 - share)) + part(ones - with_one, absent * share) + part(total - ones - zero, absent * (1 - share)))
 
 
-def fit_examples(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", fit_rows: int = FIT_ROWS, least_ratio: float = 25.0, least_share: float = 0.5) -> ExampleIndex:
+def fit_examples(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", fit_rows: int = FIT_ROWS, least_ratio: float = 15.0) -> ExampleIndex:
     """Index about ``fit_rows`` examples. Rows without a label are skipped; null
-    texts are empty. Terms are kept if their likelihood ratio is at least
-    ``least_ratio``, above what chance gives among many n-grams, and the share of
-    label 1 among their examples is at least ``least_share``. Other texts then have
-    few terms or none, and cost little to score."""
+    texts are empty. Terms for either label are kept if their likelihood ratio is at
+    least ``least_ratio``. That is low enough for a few hundred examples of label 1;
+    with many examples more terms pass, and the ``MOST_TERMS`` best are taken."""
     rows = sample_rows(labelled.where(F.col(label_col).isNotNull()).select(id_col, text_col, label_col), id_col, fit_rows).checkpoint()
     spark = labelled.sparkSession
     counts = {int(r[0]): r[1] for r in rows.groupBy((F.col(label_col) > 0).cast("int")).count().collect()}
@@ -153,9 +156,9 @@ def fit_examples(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "t
         yield pa.RecordBatch.from_arrays([pa.array(at, pa.int32()), pa.array(seen[1, at]), pa.array(seen[:, at].sum(0, dtype=np.int32))], ["gram", "ones", "n"])
 
     counted = rows.mapInArrow(count, "gram int, ones int, n int").groupBy("gram").agg(F.sum("ones").alias("ones"), F.sum("n").alias("n"))
-    # At least three examples of label 1 must show a term; that alone leaves a small part.
-    counted = counted.where("ones >= 3").select("gram", "ones", "n").toPandas()
-    ratio = _telling(counted.ones.to_numpy(), counted.n.to_numpy(), ones, total, least_share) if total else np.zeros(0)
+    # At least three examples must show a term; that alone leaves a small part.
+    counted = counted.where("n >= 3").select("gram", "ones", "n").toPandas()
+    ratio = _telling(counted.ones.to_numpy(), counted.n.to_numpy(), ones, total) if total else np.zeros(0)
     chosen = np.argsort(-ratio, kind="stable")[:MOST_TERMS]
     chosen = chosen[ratio[chosen] >= least_ratio]
     grams, idf = counted.gram.to_numpy(np.int64)[chosen], np.log(1 + total / counted.n.to_numpy()[chosen])

@@ -81,12 +81,12 @@ def numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return index, first
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray, cuts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end of every word (run without ASCII white space), and for
+def word_spans(data: np.ndarray, offsets: np.ndarray, cuts: np.ndarray | None = None, between: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every word (run without the bytes marked in ``between``), and for
     each row the index of its first word (n + 1 entries). Rows never share a word.
     Words also begin at the bytes marked in ``cuts``."""
     inside = np.zeros(len(data) + 1, bool)
-    np.logical_not(SPACE[data], out=inside[:-1])
+    np.logical_not(between[data], out=inside[:-1])
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     first = offsets[:-1][offsets[:-1] < offsets[1:]]

@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 
 from rookery.llm.bpe import encoding_digests
 from rookery.llm.embedding_links import embedding_links
+from rookery.llm.infilling import infilling_digests
 from rookery.llm.language import predict_languages
+from rookery.llm.licences import licence_summary
 from rookery.llm.line_dedup import texts_without_repeats
 from rookery.llm.near_duplicates import shingle_groups
 from rookery.llm.packing import pack_documents
+from rookery.llm.phrases import collocations
 from rookery.llm.token_files import document_token_counts
 from rookery.llm.top_k import top_inner_products
 from rookery.llm.toxicity import toxicity_predictions
@@ -78,3 +81,18 @@ def similar_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group documents that share four fifths of their four-word shingles."""
     return shingle_groups(_table(spark, tables_dir, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 tightest phrases of two to four words in every language."""
+    return collocations(_table(spark, tables_dir, "documents"))
+
+
+def infilling(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rearrange all documents for fill-in-the-middle training, and digest the results."""
+    return infilling_digests(_table(spark, tables_dir, "documents"))
+
+
+def licences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find licence notices in all documents."""
+    return licence_summary(_table(spark, tables_dir, "documents"))

@@ -27,7 +27,9 @@ from rookery.session import checkpoint_root
 
 UNKNOWN_LANG = "und"
 #: Words of one language in a shard at most.
-SHARD_WORDS = 1 << 18
+SHARD_WORDS = 1 << 16
+#: Texts are read in batches of this size; a longer text is a batch of its own.
+BATCH_BYTES = 4 << 20
 #: The bitmap of candidates has at most this many bits (32 MB).
 MOST_BITS = 28
 
@@ -109,11 +111,15 @@ def _phrases(words: Words, known: Candidates, lengths: range) -> Iterator[tuple[
             yield n, np.flatnonzero(fits), code[fits]
 
 
+def _hashes(code: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(code.view(np.int64)), pa.array(n, pa.int64())], ["code", "n"])
+
+
 def _single_words(documents: DataFrame) -> DataFrame:
     """(lang, code, n): how often each word occurs in each language."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_batches(batches, 0):
+        for batch in text_batches(batches, 0, BATCH_BYTES):
             words = words_of(batch.column(0), batch.column(1))
             code, first, n = np.unique(words.code, return_index=True, return_counts=True)
             lang = pa.array(words.langs, pa.string()).take(pa.array(words.lang[first]))
@@ -125,29 +131,29 @@ def _single_words(documents: DataFrame) -> DataFrame:
 def _mined(documents: DataFrame, length: int, support: int, totals: dict[str, int], known: Candidates) -> DataFrame:
     """(code) of the phrases of one length that are frequent in some shard.
 
-    A shard holds up to ``SHARD_WORDS`` words of one language. Where even a full shard
-    has less than the ``support``-th part of a language's words, its local support is
-    1, so the shards' counts are complete, and only phrases whose sum reaches the
-    support stay candidates."""
+    A shard holds up to ``SHARD_WORDS`` words of one language. In a large language even
+    a full shard has so small a part of the words that its local support is 1. Its
+    shards report every phrase, so their counts can be summed, and only phrases whose
+    sum reaches the support stay candidates."""
     spark = documents.sparkSession
     shared = spark.sparkContext.broadcast((known, totals))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, totals = shared.value
-        for batch in text_batches(batches, 0):
+        for batch in text_batches(batches, 0, BATCH_BYTES):
             words = words_of(batch.column(0), batch.column(1))
+            total = np.array([totals[name] for name in words.langs])
+            whole = (support - 1) * SHARD_WORDS < total
             for _, at, codes in _phrases(words, known, range(length, length + 1)):
-                for i, name in enumerate(words.langs):
-                    own = codes[words.lang[at] == i]
-                    size = np.count_nonzero(words.lang == i)
-                    shards = max(1, -(-size // SHARD_WORDS))
-                    for part in np.array_split(own, shards):
-                        code, n = np.unique(part, return_counts=True)
-                        if (support - 1) * SHARD_WORDS >= totals[name]:
-                            # At most support - 1 occurrences are lost below the local supports.
-                            frequent = n > (support - 1) * len(part) // max(1, totals[name])
-                            code, n = code[frequent], np.full(np.count_nonzero(frequent), support)
-                        yield pa.RecordBatch.from_arrays([pa.array(code.view(np.int64)), pa.array(n, pa.int64())], ["code", "n"])
+                lang = words.lang[at]
+                yield _hashes(*np.unique(codes[whole[lang]], return_counts=True))
+                for i in np.flatnonzero(~whole):
+                    own = codes[lang == i]
+                    for shard in np.array_split(own, 1 + len(own) // SHARD_WORDS):
+                        code, n = np.unique(shard, return_counts=True)
+                        # All shards together miss at most support - 1 occurrences of a phrase that none reports.
+                        code = code[n > (support - 1) * len(shard) // total[i]]
+                        yield _hashes(code, np.full(len(code), support))
 
     found = documents.mapInArrow(run, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
     return found.where(F.col("n") >= support).select("code")
@@ -158,7 +164,7 @@ def _counted(documents: DataFrame, longest: int, known: Candidates) -> DataFrame
     shared = documents.sparkSession.sparkContext.broadcast(known)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_batches(batches, 0):
+        for batch in text_batches(batches, 0, BATCH_BYTES):
             words, known = words_of(batch.column(0), batch.column(1)), shared.value
             raw = words.data.tobytes()
             for length, at, codes in _phrases(words, known, range(1, longest + 1)):

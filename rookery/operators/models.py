@@ -1,7 +1,7 @@
 """Outcome classifiers as MLlib pipelines.
 
-Every fitted model is a ``PipelineModel`` of standard, persistable stages, so
-saving and reloading needs nothing beyond MLlib:
+Every fitted model is a ``PipelineModel`` of persistable stages, so all of them are
+saved, loaded and applied alike:
 
 * ``majority`` / ``prior`` - one ``SQLTransformer`` with the learned constants.
 * ``elo`` / ``logistic`` / ``logistic_balanced`` - a ``SQLTransformer`` that
@@ -9,11 +9,8 @@ saving and reloading needs nothing beyond MLlib:
   column), a ``VectorAssembler`` and a multinomial ``LogisticRegression``.
   The objective ``sum_i w_i * loss_i + |W|^2 / (2C)`` is MLlib's averaged form
   with ``regParam = 1 / (C * sum_i w_i)``; intercepts are not penalised.
-* ``boosted`` - MLlib boosts binary trees, so one ``GBTClassifier`` per class
-  (one-vs-rest, fitted concurrently) and their positive-class probabilities
-  are normalised to sum to 1.  Rounds, depth, rate, row sampling, feature
-  sampling and seed follow the configuration; MLlib samples features per node
-  and has no leaf L2 penalty.
+* ``boosted`` - softmax-boosted trees (``rookery.operators.boosting``), one stage
+  that holds all trees.
 
 ``predict`` turns any of them into ``proba_win/draw/loss`` and ``y_pred``
 (the most probable label, ties to the alphabetically first).
@@ -22,18 +19,18 @@ saving and reloading needs nothing beyond MLlib:
 from __future__ import annotations
 
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 from typing import Any
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import GBTClassifier, LogisticRegression
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rookery.functions.outcomes import LABELS, SORTED_LABELS
+from rookery.operators.boosting import Boosting, fit_boosted
 
 
 class ModelError(ValueError):
@@ -158,34 +155,11 @@ def logistic_trainer(C: float = 1.0, balanced: bool = False, max_iter: int = 100
     return train
 
 
-def boosted_trainer(rounds: int = 400, max_depth: int = 4, learning_rate: float = 0.05,
-                    subsample: float = 0.9, colsample: float = 0.9,
-                    seed: int = 42) -> Trainer:
-    """One-vs-rest boosted trees with normalised class probabilities."""
+def boosted_trainer(settings: Boosting = Boosting()) -> Trainer:
+    """Softmax-boosted trees on the unscaled features."""
 
     def train(rows: DataFrame, features: list[str]) -> PipelineModel:
-        assembler = VectorAssembler(inputCols=features, outputCol="_raw_features",
-                                    handleInvalid="keep")
-        data = assembler.transform(rows).select(
-            "_raw_features",
-            *[(F.col("label") == lab).cast("double").alias(f"_is_{lab}")
-              for lab in SORTED_LABELS]).persist()
-
-        def fit_one(lab: str):
-            gbt = GBTClassifier(
-                featuresCol="_raw_features", labelCol=f"_is_{lab}",
-                predictionCol=f"_pred_{lab}", maxIter=rounds, maxDepth=max_depth,
-                stepSize=learning_rate, subsamplingRate=subsample,
-                featureSubsetStrategy=str(colsample), seed=seed)
-            gbt.setProbabilityCol(f"_prob_{lab}").setRawPredictionCol(f"_rawpred_{lab}")
-            return gbt.fit(data)
-
-        try:
-            with ThreadPoolExecutor(max_workers=len(SORTED_LABELS)) as pool:
-                fitted = list(pool.map(fit_one, SORTED_LABELS))
-        finally:
-            data.unpersist()
-        return PipelineModel(stages=[assembler, *fitted])
+        return PipelineModel(stages=[fit_boosted(rows, features, settings)])
 
     return train
 
@@ -205,10 +179,6 @@ def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
         arr = vector_to_array(F.col("_probability"))
         probas = {lab: F.when(F.size(arr) > i, arr[i]).otherwise(F.lit(0.0))
                   for i, lab in enumerate(SORTED_LABELS)}
-    elif all(f"_prob_{lab}" in cols for lab in SORTED_LABELS):
-        pos = {lab: vector_to_array(F.col(f"_prob_{lab}"))[1] for lab in SORTED_LABELS}
-        total = pos["draw"] + pos["loss"] + pos["win"]
-        probas = {lab: pos[lab] / total for lab in SORTED_LABELS}
     elif all(f"proba_{lab}" in cols for lab in LABELS):
         probas = {lab: F.col(f"proba_{lab}") for lab in LABELS}
     else:
@@ -234,8 +204,5 @@ def default_model_specs(features: list[str]) -> list[ModelSpec]:
         ModelSpec("logistic_balanced", "Logistic regression with balanced class weights",
                   feats, logistic_trainer(balanced=True),
                   {"C": 1.0, "max_iter": 1000, "class_weight": "balanced"}),
-        ModelSpec("boosted", "Boosted trees, one per class, probabilities normalised",
-                  feats, boosted_trainer(),
-                  {"rounds": 400, "max_depth": 4, "learning_rate": 0.05,
-                   "subsample": 0.9, "colsample": 0.9, "seed": 42}),
+        ModelSpec("boosted", "Softmax-boosted trees", feats, boosted_trainer(), asdict(Boosting())),
     ]

@@ -6,6 +6,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from rookery.functions.outcomes import SORTED_LABELS
+from rookery.operators.boosting import Boosting, boost, softmax
 from rookery.operators.models import (balanced_weights, boosted_trainer, logistic_trainer,
                                       predict, train_majority, train_prior)
 
@@ -88,9 +89,12 @@ def test_probabilities_sum_to_one_and_reload_predicts_the_same(spark, train, tmp
     assert max(abs(a.proba_draw - b.proba_draw) for a, b in zip(before, after)) < 1e-12
 
 
-def test_boosted_beats_the_prior(spark, train):
-    model = boosted_trainer(rounds=30, learning_rate=0.2)(train, ["x1", "x2"])
+def test_boosted_beats_the_prior_and_reloads(spark, train, tmp_path):
+    model = boosted_trainer(Boosting(rounds=30, learning_rate=0.2))(train, ["x1", "x2"])
+    model.write().save(str(tmp_path / "trees"))
     scored = predict(model, train)
+    again = predict(PipelineModel.load(str(tmp_path / "trees")), train)
+    assert scored.exceptAll(again).count() == 0
     probs = scored.select(F.col("label"), "proba_win", "proba_draw", "proba_loss").collect()
     assert all(abs(r.proba_win + r.proba_draw + r.proba_loss - 1) < 1e-9 for r in probs)
     n = len(probs)
@@ -98,3 +102,24 @@ def test_boosted_beats_the_prior(spark, train):
     ll_model = -np.mean([np.log(max(r[f"proba_{r.label}"], 1e-15)) for r in probs])
     ll_prior = -np.mean([np.log(shares[r.label]) for r in probs])
     assert ll_model < ll_prior
+
+
+def test_one_boosted_tree_is_the_best_split_with_regularised_leaves():
+    """Ten rows, one feature: the split and both leaves follow from the gradients."""
+    x, label = np.arange(10.0)[:, None], np.array([0] * 4 + [1] * 6)
+    trees = boost(x, label, Boosting(rounds=1, max_depth=1, learning_rate=0.5, subsample=1.1, colsample=1.0, l2=2.0, least_weight=0.1), labels=2)
+    assert trees.threshold[0].tolist() == [3.0]
+    p = softmax(trees.start[None])[0]
+    grad, weight = p[0] - np.array([1, 0]), 2 * p[0] * (1 - p[0])
+    expected = [-0.5 * 4 * grad[0] / (4 * weight + 2), -0.5 * 6 * grad[1] / (6 * weight + 2)]
+    assert np.allclose(trees.leaf[0], expected)
+    scores = trees.start + np.stack([trees.leaf[0][[0, 1]], trees.leaf[1][[0, 1]]], 1)
+    assert np.allclose(trees.probabilities(np.array([[3.0], [3.5]])), softmax(scores))
+
+
+def test_boosting_learns_an_interaction_that_no_single_feature_shows():
+    draw = np.random.default_rng(5)
+    x = draw.normal(size=(3000, 4))
+    label = np.where(x[:, 0] * x[:, 1] > 0, 0, np.where(x[:, 2] > 0, 1, 2))
+    trees = boost(x[:2000], label[:2000], Boosting(rounds=60, learning_rate=0.2))
+    assert (trees.probabilities(x[2000:]).argmax(1) == label[2000:]).mean() > 0.9

@@ -10,8 +10,10 @@ from rookery.jobs.common import Workspace
 from rookery.jobs.ingest_jobs import INGESTED_GAMES_SQL
 from rookery.operators import form as form_ops
 from rookery.operators.filters import KEPT, with_outcomes
+from rookery.plans.dataset import build_outcome_dataset as plan_outcome_dataset
+from rookery.plans.features import default_registry, record_block
 from rookery.plans.reports import leakage_audit
-from rookery.sources.files import write_dataset
+from rookery.sources.files import load_dataset, write_dataset
 from rookery.session import work_path
 
 
@@ -118,6 +120,16 @@ def build_outcome_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def build_history_dataset(spark: SparkSession, tables_dir: str, name: str = "history.parquet") -> DataFrame:
+    """The outcome dataset with each player's record before the event. It is written to
+    the shared folder, as Parquet or CSV by the suffix of ``name``, and read back."""
+    ws = Workspace(spark, tables_dir)
+    starts = ws.tables.registry.select(F.col("label").alias("event"), "starts_at")
+    rows = plan_outcome_dataset(ws.games, ws.ingest.accounts, default_registry().register(record_block(starts))).rows
+    path = write_dataset(rows, f"{work_path(spark, 'dataset')}/{name}")
+    return load_dataset(spark, path, ", ".join(f"`{c}` {kind}" for c, kind in rows.dtypes))
+
+
 def dataset_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Games at each stage of the dataset filters."""
     return Workspace(spark, tables_dir).dataset.funnel

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from rookery.functions.ratings import elo_expectation, rating_columns
 from rookery.operators.form import FORM_FEATURES, attach_form, form_snapshots
+from rookery.operators.records import RECORD_COLUMNS, player_records, with_records
 
 Extract = Callable[[DataFrame, Any], DataFrame]
 Prepare = Callable[[DataFrame], Any]
@@ -97,3 +98,9 @@ def default_registry() -> FeatureRegistry:
     for block in (RATING_BLOCK, ELO_BLOCK, ROUND_BLOCK, FORM_BLOCK):
         reg.register(block)
     return reg
+
+
+def record_block(starts: DataFrame) -> FeatureBlock:
+    """What each side's games before the event show; ``starts`` has (event, starts_at)."""
+    return FeatureBlock("records", RECORD_COLUMNS, lambda games, state: with_records(games, *state),
+                        lambda games: player_records(games, starts))

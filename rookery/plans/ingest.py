@@ -49,6 +49,7 @@ def docs_games(traversal: Traversal) -> DataFrame:
         F.lit(None).cast("bigint").alias("feed_id"),
         F.lit(None).cast("int").alias("board"),
         F.lit(None).cast("timestamp").alias("ingested_at"),
+        F.col("game.eco").alias("eco"),
     )
 
 

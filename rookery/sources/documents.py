@@ -33,6 +33,7 @@ def _game(game: Column) -> Column:
         F.try_variant_get(game, "$.time_class", "string").alias("time_class"),
         F.try_variant_get(game, "$.time_control", "string").alias("time_control"),
         F.try_variant_get(game, "$.rated", "boolean").alias("rated"),
+        F.try_variant_get(game, "$.eco", "string").alias("eco"),
         F.variant_get(game, "$.end_time", "variant").alias("end_time"),
         F.variant_get(game, "$.white", "variant").alias("white"),
         F.variant_get(game, "$.black", "variant").alias("black"),

@@ -18,7 +18,7 @@ GAME_COLUMNS = [
 EXTRA_COLUMNS = [
     "source", "event_ord", "time_control", "end_time", "feed_id", "board",
     "ingested_at", "white_present", "black_present", "white_rating_type",
-    "black_rating_type", "white_rating_json", "black_rating_json",
+    "black_rating_type", "white_rating_json", "black_rating_json", "eco",
 ]
 
 
@@ -47,6 +47,7 @@ def flat_feed(game_feed: DataFrame) -> DataFrame:
         F.col("game.rated").alias("rated"),
         F.col("game.time_control").alias("time_control"),
         F.col("game.end_time").alias("end_time"),
+        F.col("game.eco").alias("eco"),
         *_side_columns("game", "white"),
         *_side_columns("game", "black"),
     )
@@ -73,5 +74,5 @@ def feed_deliveries(game_feed: DataFrame, events: DataFrame) -> DataFrame:
         *[f"{s}_{f}" for s in ("white", "black")
           for f in ("present", "username", "rating", "result", "rating_type", "rating_json")],
         F.lit("feed").alias("source"), "event_ord", "time_control", "end_time",
-        "feed_id", "board", "ingested_at",
+        "feed_id", "board", "ingested_at", "eco",
     )

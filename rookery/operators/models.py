@@ -23,7 +23,7 @@ from dataclasses import asdict, dataclass, field
 from typing import Any
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -155,6 +155,27 @@ def logistic_trainer(C: float = 1.0, balanced: bool = False, max_iter: int = 100
     return train
 
 
+def two_stage_trainer(C: float = 1.0, max_iter: int = 1000, tol: float = 1e-12) -> Trainer:
+    """Two logistic models in a row: draw or decisive, then who won the decisive games."""
+
+    def train(rows: DataFrame, features: list[str]) -> PipelineModel:
+        scaler = scaler_stage(scaling_stats(rows, features))
+        assembler = VectorAssembler(inputCols=[f"_z{i}" for i in range(len(features))], outputCol="_features")
+        data = assembler.transform(scaler.transform(rows))
+
+        def stage(part: DataFrame, outcome: str) -> LogisticRegressionModel:
+            n = sum(label_counts(part).values())
+            # A stage that saw one outcome only is certain of it: MLlib's intercept is then infinite.
+            return LogisticRegression(
+                featuresCol="_features", labelCol="_is", family="binomial", regParam=1.0 / (C * n), standardization=False,
+                maxIter=max_iter, tol=tol, probabilityCol=f"_{outcome}", rawPredictionCol=f"_{outcome}_raw", predictionCol=f"_{outcome}_pred",
+            ).fit(part.withColumn("_is", (F.col("label") == outcome).cast("double")))
+
+        return PipelineModel(stages=[scaler, assembler, stage(data, "draw"), stage(data.filter("label != 'draw'"), "win")])
+
+    return train
+
+
 def boosted_trainer(settings: Boosting = Boosting()) -> Trainer:
     """Softmax-boosted trees on the unscaled features."""
 
@@ -179,6 +200,9 @@ def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
         arr = vector_to_array(F.col("_probability"))
         probas = {lab: F.when(F.size(arr) > i, arr[i]).otherwise(F.lit(0.0))
                   for i, lab in enumerate(SORTED_LABELS)}
+    elif {"_draw", "_win"} <= cols:
+        draw, won = (vector_to_array(F.col(c))[1] for c in ("_draw", "_win"))
+        probas = {"draw": draw, "win": (1 - draw) * won, "loss": (1 - draw) * (1 - won)}
     elif all(f"proba_{lab}" in cols for lab in LABELS):
         probas = {lab: F.col(f"proba_{lab}") for lab in LABELS}
     else:

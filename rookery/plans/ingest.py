@@ -104,18 +104,20 @@ class Ingest:
 def ingest(tables: RawTables, api_base: str = DEFAULT_API_BASE,
            strict: bool = True,
            broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-           only_events: list[str] | None = None,
+           only_events: DataFrame | list[str] | None = None,
            catalog: DataFrame | None = None) -> Ingest:
     """Build the lazy ingest plan over the raw tables.
 
     With ``strict`` (the default) a docs event without a usable tournament
     document raises ``MissingTournamentError``.  ``only_events`` restricts
-    ingest to some registry events while keeping their place in the full
+    ingest to some registry events (names, or a DataFrame with a column event) while keeping their place in the full
     registry order (so ``seq`` values match a full ingest).  ``catalog``
     passes an already built (for instance written) document catalog.
     """
     ordered = event_order(tables.registry)
-    if only_events is not None:
+    if isinstance(only_events, DataFrame):
+        ordered = ordered.join(only_events, "event", "left_semi")
+    elif only_events is not None:
         ordered = ordered.filter(F.col("event").isin(*only_events))
     events = broadcast_if_small(ordered, broadcast_rows)
     if catalog is None:

@@ -9,6 +9,7 @@ on one machine; a cluster must name a shared folder.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -59,3 +60,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path under the shared folder for one run."""
     return f"{checkpoint_root(spark)}/rookery/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def lasting_path(spark: SparkSession, name: str, inputs: object) -> str:
+    """A folder path under the shared folder that every process finds again for the same
+    ``inputs``, any value with a stable text."""
+    return f"{checkpoint_root(spark)}/rookery/{name}-{hashlib.sha256(repr(inputs).encode()).hexdigest()[:16]}"

@@ -1,12 +1,12 @@
 from __future__ import annotations
 
-import pytest
+from pyspark.sql import functions as F
 
 from rookery.jobs.maintenance_jobs import merge_events
-from rookery.operators.upsert import upsert_games
+from rookery.operators.upsert import add_games, kept_games
 from rookery.plans.incremental import IncrementalIngest, arrival_batches
 from rookery.plans.ingest import games_table, ingest
-from rookery.sources.event_tables import EventTable
+from rookery.sources import event_tables
 from rookery.sources.feed import GAME_COLUMNS
 from rookery.sources.tables import load_tables
 
@@ -25,16 +25,15 @@ def test_merging_later_events_equals_one_full_ingest(spark, small_dir, tmp_path)
     full = games_table(ingest(tables).games)
     order = [r.label for r in tables.registry.orderBy("event_pos").collect()]
     early, late = order[: len(order) // 2], order[len(order) // 2:]
-    table, log = EventTable(spark, str(tmp_path / "games")), str(tmp_path / "merged")
-    assert _events(merge_events(table, log, games_table(ingest(tables, only_events=early).games))) == set(early)
+    path, log = str(tmp_path / "games"), str(tmp_path / "merged")
+    assert _events(merge_events(spark, path, log, games_table(ingest(tables, only_events=early).games))) == set(early)
     batch = games_table(ingest(tables, only_events=late).games)
-    assert _events(merge_events(table, log, batch)) == set(late)
-    assert _events(merge_events(table, log, batch)) == set()
-    assert _same(table.rows(), full)
+    assert _events(merge_events(spark, path, log, batch)) == set(late)
+    assert _events(merge_events(spark, path, log, batch)) == set()
+    assert _same(kept_games(spark, path), full)
     # Without the record of merged events, as after a stop, a repeated merge changes nothing.
-    number = table.number()
-    merge_events(table, str(tmp_path / "other_log"), batch)
-    assert table.number() == number
+    merge_events(spark, path, str(tmp_path / "other_log"), batch)
+    assert _same(kept_games(spark, path), full)
 
 
 def _games(spark, *rows):
@@ -42,36 +41,60 @@ def _games(spark, *rows):
     return spark.createDataFrame([(*row, 1, 1) for row in rows], kinds)
 
 
-def _rows(table):
-    return sorted((r.event, r.n, r.uuid) for r in table.rows().collect())
+def _rows(spark, path):
+    return sorted((r.event, r.n, r.uuid) for r in kept_games(spark, path).collect())
 
 
 def test_event_that_loses_its_last_game_disappears(spark, tmp_path):
-    table = EventTable(spark, str(tmp_path / "games"))
-    upsert_games(table, _games(spark, ("b", 5, "u1", None), ("c", 6, None, None)), ["n"], "n")
-    upsert_games(table, _games(spark, ("a", 1, "u1", None), ("c", 7, None, "")), ["n"], "n")
-    assert _rows(table) == [("a", 1, "u1"), ("c", 6, None), ("c", 7, None)]
+    path = str(tmp_path / "games")
+    add_games(spark, path, _games(spark, ("b", 5, "u1", None), ("c", 6, None, None)), ["n"], "n")
+    add_games(spark, path, _games(spark, ("a", 1, "u1", None), ("c", 7, None, "")), ["n"], "n")
+    assert _rows(spark, path) == [("a", 1, "u1"), ("c", 6, None), ("c", 7, None)]
+    event_tables.write_events(_games(spark).withColumn("kept", F.lit(True)), _games(spark, ("c", 0, None, None)), path)
+    assert {r.event for r in event_tables.read_events(spark, path).collect()} == {"a", "b"}
 
 
-def test_change_that_stops_before_its_record_is_not_seen(spark, tmp_path, monkeypatch):
-    table = EventTable(spark, str(tmp_path / "games"))
-    assert table.rows() is None and table.number() == 0
+def test_change_that_stopped_half_way_is_completed_by_repeating_it(spark, tmp_path, monkeypatch):
+    """Only the first of the events had been replaced when the change stopped."""
+    path = str(tmp_path / "games")
     first = _games(spark, ("a", 2, "u1", None), ("b", 3, "u2", None))
     later = _games(spark, ("c", 1, "u1", None), ("c", 4, "u2", None))
-    upsert_games(table, first, ["n"], "n")
+    add_games(spark, path, first, ["n"], "n")
+    write = event_tables.write_events
     with monkeypatch.context() as patch:
-        patch.setattr(type(later.schema), "json", lambda schema: (_ for _ in ()).throw(RuntimeError("stopped")))
-        with pytest.raises(RuntimeError):
-            upsert_games(table, later, ["n"], "n")
-    assert _rows(table) == [("a", 2, "u1"), ("b", 3, "u2")]
-    upsert_games(table, later, ["n"], "n")
-    assert _rows(table) == [("b", 3, "u2"), ("c", 1, "u1")]
+        patch.setattr("rookery.operators.upsert.write_events", lambda rows, events, path: write(rows.filter("event = 'a'"), events.filter("event = 'a'"), path))
+        add_games(spark, path, later, ["n"], "n")
+    assert _rows(spark, path) == [("b", 3, "u2")]
+    touched = add_games(spark, path, later, ["n"], "n")
+    assert {r.event for r in touched.collect()} == {"a", "b", "c"}
+    assert _rows(spark, path) == [("b", 3, "u2"), ("c", 1, "u1")]
 
 
 def test_table_without_any_row_keeps_its_columns(spark, tmp_path):
-    table = EventTable(spark, str(tmp_path / "games"))
-    upsert_games(table, _games(spark), ["n"], "n")
-    assert table.rows().columns == _games(spark).columns and table.rows().isEmpty()
+    path = str(tmp_path / "games")
+    assert kept_games(spark, path) is None
+    add_games(spark, path, _games(spark, ("a", 1, "u1", None)), ["n"], "n")
+    event_tables.write_events(_games(spark).withColumn("kept", F.lit(True)), _games(spark, ("a", 1, None, None)), path)
+    assert kept_games(spark, path).isEmpty()
+
+
+def test_a_batch_leaves_the_files_of_other_events_alone(spark, small_dir, tmp_path):
+    """Another process, here a new object, takes up the stored state."""
+    tables = load_tables(spark, small_dir)
+    registry = tables.registry.orderBy("event_pos").collect()
+    slug = next(r.slug for r in registry if r.source == "docs")
+    own = tables.api_docs.filter(F.col("url").contains(f"/tournament/{slug}"))
+
+    def state():
+        return IncrementalIngest(spark, str(tmp_path / "state"), tables.registry, tables.notices)
+
+    assert state().apply(0, tables.api_docs.subtract(own), tables.game_feed)
+    before = {p: p.stat().st_mtime_ns for p in (tmp_path / "state" / "games").rglob("*.parquet")}
+    assert state().apply(1, own, tables.game_feed.limit(0))
+    assert not state().apply(1, own, tables.game_feed.limit(0))
+    after = {p: p.stat().st_mtime_ns for p in (tmp_path / "state" / "games").rglob("*.parquet")}
+    assert set(before.items()) & set(after.items())
+    assert _same(state().latest(), games_table(ingest(tables).games))
 
 
 def test_incremental_batches_equal_one_full_ingest(spark, small_dir, tmp_path):

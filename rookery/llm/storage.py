@@ -16,9 +16,10 @@ def opened(path: str) -> tuple[fs.FileSystem, str]:
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """(path, size) of the folder's files; hidden and unfinished files are left out."""
+    """(path, size) of the folder's files; hidden and unfinished files are left out.
+    A folder that no task has written to has none."""
     system, inner = opened(folder)
-    found = system.get_file_info(fs.FileSelector(inner, recursive=True))
+    found = system.get_file_info(fs.FileSelector(inner, recursive=True, allow_not_found=True))
     rows = [(f"{folder.rstrip('/')}/{f.path[len(inner):].lstrip('/')}", f.size) for f in found if f.type == fs.FileType.File and f.base_name[0] not in "._"]
     return spark.createDataFrame(rows, "path string, size long")
 

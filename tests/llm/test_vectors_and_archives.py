@@ -11,6 +11,8 @@ import pytest
 
 from rookery.llm.components import components
 from rookery.llm.embedding_links import embedding_links
+from rookery.llm.jobs import tokenizer_file
+from rookery.llm.token_files import document_token_counts
 from rookery.llm.top_k import top_inner_products
 from rookery.llm.warc import archive_pages, read_warc, write_warc
 
@@ -81,3 +83,9 @@ def test_archives_hold_repeated_payloads_once(spark, tmp_path):
     assert len(small) == len(html) and sum(r.record_type == "revisit" for r in small) == 2
     assert {bytes(r.payload).decode() for r in small if r.payload is not None} == {h or "" for h in html}
     assert sum(gzip.open(p).read().count(b"WARC-Type:") for p in (tmp_path / "archive").iterdir()) == len(html)
+
+
+def test_tables_without_rows_have_no_results(spark):
+    assert archive_pages(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+    docs = spark.createDataFrame([], "doc_id long, text string")
+    assert document_token_counts(docs, tokenizer_file("word_bpe_49k.json")).count() == 0

@@ -92,7 +92,7 @@ def _units(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
-def embedding_links(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", least_cosine: float = 0.95, trees: int = 8, leaf_rows: int = 1000, block_rows: int = 2000) -> DataFrame:
+def embedding_links(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", least_cosine: float = 0.95, trees: int = 8, leaf_rows: int = 500, block_rows: int = 2000) -> DataFrame:
     """(id, n_links, component_id, kept) per vector.
 
     Vectors are linked when their cosine is at least ``least_cosine``. Null, empty
@@ -124,24 +124,32 @@ def embedding_links(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
 
     placed = single.mapInArrow(place, "id long, vector array<double>, copies long, leaves array<long>").checkpoint()
     blocks = placed.select(F.explode("leaves").alias("leaf")).groupBy("leaf").count().select("leaf", F.ceil(F.col("count") / block_rows).cast("int").alias("blocks"))
-    dealt = (
-        placed.withColumn("leaf", F.explode("leaves")).join(blocks, "leaf")
+    cells = (
+        placed.select("id", F.explode("leaves").alias("leaf")).join(blocks, "leaf")
         .withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("id", "vector", "copies", "leaves", "leaf", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+        .select("id", "leaf", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
     )
+    # Dealt by id first, so that the blocks of a large leaf go to different tasks.
+    dealt = placed.join(cells, "id")
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by("id").combine_chunks()
         ids, own, copies = (table[c].to_numpy() for c in ("id", "own", "copies"))
         leaf, crossed = table["leaf"][0].as_py(), table["low"][0].as_py() != table["high"][0].as_py()
         unit = _units(matrix(table["vector"]))
+        # Single precision tells which vectors can have a neighbour; double precision decides.
+        rough = unit.astype(np.float32)
+        close = rough @ rough.T >= least_cosine - 1e-4
+        np.fill_diagonal(close, False)
+        some = np.flatnonzero(close.any(1))
+        ids, own, copies, unit = ids[some], own[some], copies[some], unit[some]
         near = unit @ unit.T >= least_cosine
         np.fill_diagonal(near, False)
         if crossed:
             near &= own[:, None] != own[None]
         # A pair that shares several leaves counts in the first of them only.
-        reached = matrix(table["leaves"]).astype(np.int64)
+        reached = matrix(table["leaves"].take(pa.array(some))).astype(np.int64)
         a, b = np.nonzero(near)
         earlier = np.zeros(len(a), bool)
         for k in range(reached.shape[1]):

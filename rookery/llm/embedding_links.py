@@ -150,12 +150,12 @@ def embedding_links(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
             near &= own[:, None] != own[None]
         # A pair that shares several leaves counts in the first of them only.
         reached = matrix(table["leaves"].take(pa.array(some))).astype(np.int64)
-        a, b = np.nonzero(near)
-        earlier = np.zeros(len(a), bool)
-        for k in range(reached.shape[1]):
-            mine = reached[a, k]
-            earlier |= (mine > 0) & (mine < leaf) & (reached[b] == mine[:, None]).any(1)
-        links = np.bincount(a[~earlier], copies[b[~earlier]], len(ids)).astype(np.int64)
+        row, place = np.nonzero((reached > 0) & (reached < leaf))
+        earlier, place = np.unique(reached[row, place], return_inverse=True)
+        member = np.zeros((len(ids), len(earlier)), np.float32)
+        member[row, place] = 1
+        member = member[:, member.sum(0) > 1]
+        links = ((near & (member @ member.T == 0)) @ copies.astype(np.float64)).astype(np.int64)
         root = smallest_reachable(near)
         told = np.flatnonzero((links > 0) | (root != np.arange(len(ids))))
         return pa.table({"a": ids[root[told]], "b": ids[told], "links": links[told]})

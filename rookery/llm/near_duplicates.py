@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rookery.llm.chunks import text_batches
-from rookery.llm.components import components
+from rookery.llm.components import components, smallest_reachable
 from rookery.llm.regions import deal_regions, region_links
 from rookery.llm.shingles import minhashes, shingle_sets
 from rookery.operators.sizing import broadcast_if_small
@@ -132,7 +132,7 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
         sets = [s.values.to_numpy().view(np.uint64) for s in table["shingles"]]
         size = np.array([len(s) for s in sets])
         both = overlaps(sets)
-        return 100 * both >= percent * (size[:, None] + size[None] - both)
+        return smallest_reachable(100 * both >= percent * (size[:, None] + size[None] - both))
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches, 1, 1 << 20):

@@ -14,14 +14,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rookery.llm.components import smallest_reachable
-
 
 def deal_regions(rows: DataFrame, regions: DataFrame, block_rows: int, pack_rows: int) -> DataFrame:
     """``rows`` (with a column id) as often as they are compared, with ``pack``
     (the task's group) and ``cell`` (rows of one cell are compared).
 
-    ``regions`` has (id, component). Rows without a region are left out, and so
+    ``regions`` has (id, component); an id may be in several. Rows without a region are left out, and so
     are regions of a single row."""
     sizes = regions.groupBy("component").count().where("count > 1")
     placed = regions.join(sizes, "component").select(
@@ -39,8 +37,8 @@ def deal_regions(rows: DataFrame, regions: DataFrame, block_rows: int, pack_rows
 
 
 def region_links(dealt: DataFrame, compare: Callable[[pa.Table], np.ndarray]) -> DataFrame:
-    """Links (a, b) within each cell; ``compare`` gets a cell's rows and returns
-    their symmetric boolean matrix of links."""
+    """Links (a, b) within each cell; ``compare`` gets a cell's rows and returns for
+    each the first row that links reach."""
 
     def run(table: pa.Table) -> pa.Table:
         table = table.sort_by([("cell", "ascending"), ("id", "ascending")]).combine_chunks()
@@ -49,7 +47,7 @@ def region_links(dealt: DataFrame, compare: Callable[[pa.Table], np.ndarray]) ->
         a, b = [ids[:0]], [ids[:0]]
         for low, high in zip(edges[:-1], edges[1:]):
             if high - low > 1:
-                root = smallest_reachable(compare(table.slice(low, high - low)))
+                root = compare(table.slice(low, high - low))
                 moved = np.flatnonzero(root != np.arange(high - low))
                 a.append(ids[low:high][root[moved]])
                 b.append(ids[low:high][moved])

@@ -21,10 +21,12 @@ class Workspace:
     """Plans over one folder of raw tables, built on first use.
 
     ``modeling`` (complete cases) is checkpointed to the shared folder so that
-    iterative fits do not replay ingest, and persisted for the fits.
+    iterative fits do not replay ingest, and persisted for the fits.  Games carry
+    the further text fields ``texts``.
     """
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    def __init__(self, spark: SparkSession, tables_dir: str, texts: tuple[str, ...] = ()):
+        self.texts = texts
         self.spark = spark
         self.tables_dir = tables_dir
 
@@ -42,11 +44,11 @@ class Workspace:
         """The parsed document catalog, written once to the shared folder so
         that every action of a job reads it instead of parsing again."""
         return self._materialize(
-            document_catalog(spread_if_underpartitioned(self.tables.api_docs)), "catalog")
+            document_catalog(spread_if_underpartitioned(self.tables.api_docs), texts=self.texts), "catalog")
 
     @cached_property
     def ingest(self) -> Ingest:
-        return ingest(self.tables, catalog=self.catalog)
+        return ingest(self.tables, catalog=self.catalog, texts=self.texts)
 
     @cached_property
     def games(self) -> DataFrame:

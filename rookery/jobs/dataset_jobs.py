@@ -10,8 +10,9 @@ from rookery.jobs.common import Workspace
 from rookery.jobs.ingest_jobs import INGESTED_GAMES_SQL
 from rookery.operators import form as form_ops
 from rookery.operators.filters import KEPT, with_outcomes
+from rookery.operators.repair import repair_games
 from rookery.plans.dataset import build_outcome_dataset as plan_outcome_dataset
-from rookery.plans.features import default_registry, record_block
+from rookery.plans.features import FeatureBlock, default_registry, record_block
 from rookery.plans.reports import leakage_audit
 from rookery.sources.files import load_dataset, write_dataset
 from rookery.session import work_path
@@ -130,6 +131,22 @@ def build_history_dataset(spark: SparkSession, tables_dir: str, name: str = "his
     return load_dataset(spark, path, ", ".join(f"`{c}` {kind}" for c, kind in rows.dtypes))
 
 
+def repair_outcome_dataset(spark: SparkSession, tables_dir: str, name: str = "repaired.parquet") -> DataFrame:
+    """The outcome dataset after filling missing names, ratings and results from PGN
+    headers, and whether a game was repaired. It is written to the shared folder, as
+    Parquet or CSV by the suffix of ``name``, beside the number of filled values by
+    event and field, and read back."""
+    ws = Workspace(spark, tables_dir, texts=("pgn",))
+    root = work_path(spark, "dataset")
+    repair_games(ws.games).drop("pgn").write.parquet(f"{root}/games")
+    games = spark.read.parquet(f"{root}/games")
+    games.select("event", F.explode("filled").alias("field")).groupBy("event", "field").count().write.parquet(f"{root}/filled")
+    repaired = FeatureBlock("repaired", ("repaired",), lambda kept, _: kept.withColumn("repaired", F.size("filled") > 0))
+    rows = plan_outcome_dataset(games, ws.ingest.accounts, default_registry().register(repaired)).rows
+    path = write_dataset(rows, f"{root}/{name}")
+    return load_dataset(spark, path, ", ".join(f"`{c}` {kind}" for c, kind in rows.dtypes))
+
+
 def dataset_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Games at each stage of the dataset filters."""
     return Workspace(spark, tables_dir).dataset.funnel

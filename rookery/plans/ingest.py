@@ -27,7 +27,7 @@ from rookery.sources.traverse import (Traversal, event_order, require_tournament
 from rookery.functions.urls import DEFAULT_API_BASE
 
 
-def docs_games(traversal: Traversal) -> DataFrame:
+def docs_games(traversal: Traversal, texts: tuple[str, ...] = ()) -> DataFrame:
     """Listed games of docs events in the wide games schema."""
     g = typed_game_columns(traversal.games)
     sides = [f"{s}_{f}" for s in ("white", "black")
@@ -50,6 +50,7 @@ def docs_games(traversal: Traversal) -> DataFrame:
         F.lit(None).cast("int").alias("board"),
         F.lit(None).cast("timestamp").alias("ingested_at"),
         F.col("game.eco").alias("eco"),
+        *[F.col(f"game.{name}").alias(name) for name in texts],
     )
 
 
@@ -76,6 +77,7 @@ class Ingest:
     placed: DataFrame        # all games before dedup, with their place in the order
     accounts: DataFrame      # fair-play account set (lower-cased)
     account_ties: DataFrame  # (username, event) of each flag
+    texts: tuple[str, ...] = ()  # further text fields that games carry
 
     @cached_property
     def deliveries(self) -> DataFrame:
@@ -84,7 +86,7 @@ class Ingest:
         several times."""
         checkpoint_root(self.placed.sparkSession)
         numbered = number_games(self.placed.checkpoint(), "round_key", "group_key", "place")
-        return numbered.select(*GAME_COLUMNS, *EXTRA_COLUMNS)
+        return numbered.select(*GAME_COLUMNS, *EXTRA_COLUMNS, *self.texts)
 
     @cached_property
     def _deduplicated(self) -> Deduplicated:
@@ -105,14 +107,17 @@ def ingest(tables: RawTables, api_base: str = DEFAULT_API_BASE,
            strict: bool = True,
            broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
            only_events: DataFrame | list[str] | None = None,
-           catalog: DataFrame | None = None) -> Ingest:
+           catalog: DataFrame | None = None,
+           texts: tuple[str, ...] = ()) -> Ingest:
     """Build the lazy ingest plan over the raw tables.
 
     With ``strict`` (the default) a docs event without a usable tournament
     document raises ``MissingTournamentError``.  ``only_events`` restricts
     ingest to some registry events (names, or a DataFrame with a column event) while keeping their place in the full
     registry order (so ``seq`` values match a full ingest).  ``catalog``
-    passes an already built (for instance written) document catalog.
+    passes an already built (for instance written) document catalog.  ``texts``
+    names further text fields that the games carry, such as ``pgn``; a passed
+    catalog must have them.
     """
     ordered = event_order(tables.registry)
     if isinstance(only_events, DataFrame):
@@ -121,19 +126,20 @@ def ingest(tables: RawTables, api_base: str = DEFAULT_API_BASE,
         ordered = ordered.filter(F.col("event").isin(*only_events))
     events = broadcast_if_small(ordered, broadcast_rows)
     if catalog is None:
-        catalog = document_catalog(spread_if_underpartitioned(tables.api_docs), api_base)
+        catalog = document_catalog(spread_if_underpartitioned(tables.api_docs), api_base, texts)
     traversal = traverse(events, catalog, api_base)
     if strict:
         require_tournaments(traversal)
     order = ["round_key", "group_key", "place"]
-    wide = [c for c in GAME_COLUMNS + EXTRA_COLUMNS if c != "seq"] + order
-    deliveries = docs_games(traversal).select(*wide).unionByName(
-        feed_deliveries(spread_if_underpartitioned(tables.game_feed), events).select(*wide))
+    wide = [c for c in GAME_COLUMNS + EXTRA_COLUMNS if c != "seq"] + order + list(texts)
+    deliveries = docs_games(traversal, texts).select(*wide).unionByName(
+        feed_deliveries(spread_if_underpartitioned(tables.game_feed), events, texts).select(*wide))
     return Ingest(
         events=events, catalog=catalog, traversal=traversal,
         placed=deliveries,
         accounts=fair_play_accounts(traversal.removals, tables.notices),
         account_ties=fair_play_ties(traversal.removals, tables.notices),
+        texts=texts,
     )
 
 

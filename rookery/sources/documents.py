@@ -19,8 +19,8 @@ from rookery.functions.urls import DEFAULT_API_BASE, document_kind
 HTTP_ERROR, CORRUPT, JSON_NULL, OK = "http_error", "corrupt", "json_null", "ok"
 
 
-def _game(game: Column) -> Column:
-    """The used fields of one game object of a group document.
+def _game(game: Column, texts: tuple[str, ...] = ()) -> Column:
+    """The used fields of one game object of a group document, and its fields ``texts``.
 
     Scalar fields are read as text; the sides and the end time stay small
     variants and are typed after the games are exploded (see
@@ -34,6 +34,7 @@ def _game(game: Column) -> Column:
         F.try_variant_get(game, "$.time_control", "string").alias("time_control"),
         F.try_variant_get(game, "$.rated", "boolean").alias("rated"),
         F.try_variant_get(game, "$.eco", "string").alias("eco"),
+        *[F.try_variant_get(game, f"$.{name}", "string").alias(name) for name in texts],
         F.variant_get(game, "$.end_time", "variant").alias("end_time"),
         F.variant_get(game, "$.white", "variant").alias("white"),
         F.variant_get(game, "$.black", "variant").alias("black"),
@@ -84,12 +85,13 @@ def payload_reason(http_status: Column, body: Column, parsed: Column) -> Column:
             .otherwise(F.lit(OK)))
 
 
-def document_catalog(api_docs: DataFrame,
-                     api_base: str = DEFAULT_API_BASE) -> DataFrame:
+def document_catalog(api_docs: DataFrame, api_base: str = DEFAULT_API_BASE,
+                     texts: tuple[str, ...] = ()) -> DataFrame:
     """One row per distinct URL: kind, usability, copies and parsed links.
 
     Columns: url, kind, reason, usable, copies, rounds (array<string>),
     groups (array<string>), games (array<struct>), removals (array<string>).
+    Games also have the text fields ``texts``.
     Repeated rows of one URL are identical copies, so any copy stands for all.
     """
     # A repeated key is valid JSON; its last value counts.
@@ -105,7 +107,8 @@ def document_catalog(api_docs: DataFrame,
         payload_reason(F.col("http_status"), F.col("body"), F.col("v")).alias("reason"),
         F.try_variant_get("v", "$.rounds", "array<string>").alias("rounds"),
         F.try_variant_get("v", "$.groups", "array<string>").alias("groups"),
-        F.transform(F.try_variant_get("v", "$.games", "array<variant>"), _game)
+        F.transform(F.try_variant_get("v", "$.games", "array<variant>"),
+                    lambda game: _game(game, texts))
         .alias("games"),
         F.try_variant_get("v", "$.fair_play_removals", "array<string>").alias("removals"),
     )

@@ -35,9 +35,10 @@ def _side_columns(game: str, side: str) -> list:
     ]
 
 
-def flat_feed(game_feed: DataFrame) -> DataFrame:
+def flat_feed(game_feed: DataFrame, texts: tuple[str, ...] = ()) -> DataFrame:
     """The used fields of feed rows, flattened straight after the scan so
-    that Parquet reads only those nested columns (never the PGN text)."""
+    that Parquet reads only those nested columns (the PGN text only if it is
+    among the text fields ``texts``)."""
     return game_feed.select(
         "feed_id", "event", "round_number", "group_number", "board", "ingested_at",
         F.col("game.url").alias("game_url"),
@@ -48,12 +49,13 @@ def flat_feed(game_feed: DataFrame) -> DataFrame:
         F.col("game.time_control").alias("time_control"),
         F.col("game.end_time").alias("end_time"),
         F.col("game.eco").alias("eco"),
+        *[F.col(f"game.{name}").alias(name) for name in texts],
         *_side_columns("game", "white"),
         *_side_columns("game", "black"),
     )
 
 
-def feed_deliveries(game_feed: DataFrame, events: DataFrame) -> DataFrame:
+def feed_deliveries(game_feed: DataFrame, events: DataFrame, texts: tuple[str, ...] = ()) -> DataFrame:
     """Feed rows of registry events with source ``feed``, flattened to the
     wide games schema, each with its round, group and place in the game order
     (``round_key``, ``group_key``, ``place``).
@@ -64,7 +66,7 @@ def feed_deliveries(game_feed: DataFrame, events: DataFrame) -> DataFrame:
     """
     feed_events = events.filter(F.col("source") == "feed").select(
         F.col("event"), "event_ord")
-    rows = flat_feed(game_feed).join(feed_events, "event")
+    rows = flat_feed(game_feed, texts).join(feed_events, "event")
     return rows.select(
         "event", "round_number", "group_number",
         F.col("round_number").cast("bigint").alias("round_key"),
@@ -74,5 +76,5 @@ def feed_deliveries(game_feed: DataFrame, events: DataFrame) -> DataFrame:
         *[f"{s}_{f}" for s in ("white", "black")
           for f in ("present", "username", "rating", "result", "rating_type", "rating_json")],
         F.lit("feed").alias("source"), "event_ord", "time_control", "end_time",
-        "feed_id", "board", "ingested_at", "eco",
+        "feed_id", "board", "ingested_at", "eco", *texts,
     )

@@ -13,9 +13,9 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer
 
-from rookery.jobs import dataset_jobs, ingest_jobs, model_jobs
+from rookery.jobs import dataset_jobs, ingest_jobs, model_jobs, selection_jobs
 from rookery.jobs.common import Workspace
-from rookery.operators.models import ModelSpec
+from rookery.operators.models import ModelSpec, default_model_specs
 from rookery.plans import experiments
 from rookery.sources.tables import SCHEMAS
 
@@ -93,3 +93,12 @@ def test_flatten_games(spark, tables):
     assert len(rows) == 13
     assert tuple(rows[1]) == (1, "e1", "cy", "ann", 1800, 2000, "timeout", "win", "chess", "blitz", True, "180", datetime(2024, 1, 2, 0, 2))
     assert rows[-1].white_player == "ed" and rows[-1].white_rating is None
+
+
+def test_backtest_fits_each_event_on_all_earlier_ones(spark, tables):
+    """Half of the games of every event are wins; more events than there are get clamped."""
+    specs = [s for s in default_model_specs(["rating_diff"]) if s.name in ("majority", "prior")]
+    rows = {(r.event, r.model): r for r in selection_jobs.backtest_events(spark, tables, 5, specs).collect()}
+    assert {key: (r.n_train, r.n_test) for key, r in rows.items()} == {(e, m): (n, 4) for e, n in (("e2", 4), ("e3", 8)) for m in ("majority", "prior")}
+    assert all(r.accuracy == 0.5 for r in rows.values())
+    assert rows["e2", "prior"].log_loss == pytest.approx((2 * math.log(2) + 2 * math.log(4)) / 4)

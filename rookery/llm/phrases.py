@@ -32,6 +32,8 @@ SHARD_WORDS = 1 << 16
 BATCH_BYTES = 4 << 20
 #: The bitmap of candidates has at most this many bits (32 MB).
 MOST_BITS = 28
+#: Slots of 64 bits that are collected as one row.
+PACKED_SLOTS = 1 << 13
 
 _BREAK = np.zeros(256, bool)
 _BREAK[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
@@ -85,11 +87,20 @@ class Candidates:
         return (self.slots[(at >> np.uint64(6)).astype(np.int64)] >> (at & np.uint64(63)) & np.uint64(1)).astype(bool)
 
     def with_codes(self, codes: DataFrame) -> Candidates:
-        """Add the hashes in column ``code``. The executors set the bits."""
+        """Add the hashes in column ``code``. The executors set the bits and return
+        them packed, so that what is collected is no larger than the set."""
         at = F.col("code").bitwiseAND(64 * len(self.slots) - 1)
-        bits = codes.groupBy(F.shiftright(at, 6).alias("slot")).agg(F.bit_or(F.expr("shiftleft(1L, cast(code & 63 as int))")).alias("bits")).toPandas()
+        bits = codes.groupBy(F.shiftright(at, 6).alias("slot")).agg(F.bit_or(F.expr("shiftleft(1L, cast(code & 63 as int))")).alias("bits"))
+        span = min(len(self.slots), PACKED_SLOTS)
+
+        def packed(table: pa.Table) -> pa.Table:
+            slot, part = table["slot"].to_numpy(), np.zeros(span, np.int64)
+            part[slot % span] = table["bits"].to_numpy()
+            return pa.table({"first": [int(slot[0] // span * span)], "part": pa.array([part.tobytes()], pa.binary())})
+
         slots = self.slots.copy()
-        slots[bits["slot"].to_numpy(np.int64)] |= bits["bits"].to_numpy(np.int64).view(np.uint64)
+        for row in bits.groupBy(F.floor(F.col("slot") / span).alias("span")).applyInArrow(packed, "first long, part binary").collect():
+            slots[row.first : row.first + span] |= np.frombuffer(row.part, np.uint64)
         return Candidates(slots)
 
     @classmethod

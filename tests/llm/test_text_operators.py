@@ -11,8 +11,9 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrame
 
-from rookery.llm import bpe, language, line_dedup, near_duplicates, packing, token_files, toxicity
+from rookery.llm import bpe, language, line_dedup, near_duplicates, packing, phrases, token_files, toxicity
 from rookery.llm.jobs import tokenizer_file
 from rookery.llm.word_tokens import word_tokenizer
 
@@ -105,6 +106,15 @@ def test_near_duplicates_equal_brute_force(spark, prose):
     assert [rows[i].n_shingles for i in range(len(texts))] == list(map(len, sets))
 
 
+def test_sets_of_hashes_are_collected_packed(spark, monkeypatch):
+    codes = [random.Random(4).getrandbits(63) - k for k in range(3000)] + [-1, -(1 << 63), 0]
+    monkeypatch.setattr(phrases, "PACKED_SLOTS", 16)
+    monkeypatch.setattr(DataFrame, "toPandas", None)
+    held = phrases.Candidates.sized(100).with_codes(spark.createDataFrame([(c,) for c in codes], "code long"))
+    want = {c & 64 * len(held.slots) - 1 for c in codes}
+    assert np.flatnonzero(held.holds(np.arange(64 * len(held.slots), dtype=np.uint64))).tolist() == sorted(want)
+
+
 def test_repeated_and_similar_lines_are_removed_once(spark, prose):
     long = prose("xa", 60, 1).split()
     near = " ".join([*long[:-1], "changed"])

@@ -13,6 +13,7 @@ candidates are read again, and within the group of each key their edit similarit
 from __future__ import annotations
 
 from collections.abc import Iterator
+from operator import ne
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ from rookery.llm.fitting import sample_rows
 from rookery.llm.language import _TEXT
 from rookery.llm.phrases import Candidates
 from rookery.llm.regions import deal_regions, region_links
-from rookery.session import checkpoint_root
+from rookery.session import checkpoint_root, work_path
 
 #: Bytes as they are compared: numbers stay, or rows of a table would all be alike.
 _LINE = np.where((np.arange(256) >= 0x30) & (np.arange(256) <= 0x39), np.arange(256), _TEXT).astype(np.uint8)
@@ -42,10 +43,12 @@ _COUNTED_ROWS, _COMMON_SHARE, _COMMON_COUNT = 3000, 1e-4, 100
 _SLOT_BITS = 20
 #: Bytes of line lists that are sent to all tasks at most; larger ones are joined by shuffle.
 BROADCAST_BYTES = 32 << 20
-#: Words whose hash bits are counted at once, about.
-_COUNTED_WORDS = 1 << 15
+#: Bits by which a line's triples of words are sorted, and lines that are sorted at once at most.
+_CODE_BITS, _SORTED_LINES = 40, 1 << 23
 #: Keys that one task compares, about.
 _PACK_ROWS = 400_000
+#: Lines times words up to which all lines' common words are counted by one matrix product.
+_MATRIX_CELLS = 1 << 22
 #: Lines with one key from which they are compared in blocks, by several tasks.
 CROWDED_KEY = 4096
 
@@ -104,32 +107,39 @@ def _slots(word: np.ndarray) -> np.ndarray:
     return (word >> np.uint64(64 - _SLOT_BITS)).astype(np.int64)
 
 
-def line_codes(word: np.ndarray, first: np.ndarray, rare: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For every line its hash, which depends on all words in order, and the two
-    halves of its SimHash, in which ``rare`` words of longer lines count four times."""
+def line_hashes(word: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """For every line a hash that depends on all words in order."""
     size = np.diff(first)
-    line = np.repeat(np.arange(len(size)), size)
     with np.errstate(over="ignore"):
         place = (np.arange(len(word)) - np.repeat(first[:-1], size)).astype(np.uint64)
         total = np.concatenate([[np.uint64(0)], np.cumsum(mix(word + place * np.uint64(0x9E3779B97F4A7C15)))])
-        equal = mix(total[first[1:]] - total[first[:-1]] + size.astype(np.uint64))
-        # Each word counts once per line: else frequent words alone would make
-        # all long lines of a language similar.
-        _, once = numbered(word ^ mix(line.astype(np.uint64)))
-        halves = np.stack([word[once], mix(word[once])], 1)
-    weight = 1 + 3 * (rare & (size >= _SHORT)[line])[once].astype(np.uint8)
+        return mix(total[first[1:]] - total[first[:-1]] + size.astype(np.uint64))
+
+
+def similar_codes(word: np.ndarray, first: np.ndarray, rare: np.ndarray) -> np.ndarray:
+    """For every line the two halves of its SimHash, in which ``rare`` words of longer
+    lines count four times."""
+    size = np.diff(first)
+    line = np.repeat(np.arange(len(size)), size)
+    # Each word counts once per line: else frequent words alone would make
+    # all long lines of a language similar.
+    _, once = numbered(word ^ mix(line.astype(np.uint64)))
+    weight = 1 + 3 * (rare & (size >= _SHORT)[line])[once].astype(np.uint64)
     similar = np.zeros((len(size), 2), np.uint64)
     full = np.flatnonzero(size)
     if len(full):
-        bounds = np.append(np.searchsorted(once, first[:-1][full]), len(once))
-        # A word takes 128 counters here, so lines are counted in groups.
-        for part in np.array_split(np.arange(len(full)), min(len(full), len(once) // _COUNTED_WORDS + 1)):
-            begin = bounds[part[0] : part[-1] + 2]
-            own = weight[begin[0] : begin[-1], None]
-            bits = np.unpackbits(halves[begin[0] : begin[-1]].view(np.uint8), axis=1) * own
-            ones = np.add.reduceat(bits, begin[:-1] - begin[0], axis=0, dtype=np.int32)
-            similar[full[part]] = np.packbits(2 * ones > np.add.reduceat(own, begin[:-1] - begin[0], axis=0, dtype=np.int32), axis=1).view(np.uint64)
-    return equal, similar
+        begin = np.searchsorted(once, first[:-1][full])
+        total = np.add.reduceat(weight, begin)
+        # Several bits are counted at once, in lanes of one integer that are wide enough for all words.
+        width = 16 if total.max() < 1 << 16 else 32
+        lanes = np.uint64(sum(1 << at for at in range(0, 64, width)))
+        for half, code in enumerate((word[once], mix(word[once]))):
+            ones = np.empty((len(full), width), np.uint64)
+            for bit in range(width):
+                ones[:, bit] = np.add.reduceat((code >> np.uint64(bit) & lanes) * weight, begin)
+            ones = ones.view(f"<u{width // 8}").reshape(len(full), width, -1).transpose(0, 2, 1).reshape(len(full), 64)
+            similar[full, half] = np.packbits(ones > (total >> np.uint64(1))[:, None], axis=1, bitorder="little").view(np.uint64)[:, 0]
+    return similar
 
 
 def line_keys(word: np.ndarray, first: np.ndarray, rare: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -139,30 +149,29 @@ def line_keys(word: np.ndarray, first: np.ndarray, rare: np.ndarray) -> tuple[np
     Triples with a common word have large hashes, and only lines with few ``rare``
     words take them."""
     size = np.diff(first)
+    if len(size) > _SORTED_LINES:
+        parts = [line_keys(word[cut[0] : cut[-1]], cut - cut[0], rare[cut[0] : cut[-1]]) for cut in (first[k : k + _SORTED_LINES + 1] for k in range(0, len(size), _SORTED_LINES))]
+        return np.concatenate([keys for keys, _ in parts]), np.append(0, np.cumsum(np.concatenate([np.diff(begin) for _, begin in parts])))
     line = np.repeat(np.arange(len(size)), size)
     few = (np.bincount(line[rare], minlength=len(size)) < KEYS)[line]
-    codes, owners = [], []
-    for far in (2, 3, 4):
-        for near in range(1, far):
-            middle = slice(near, near + max(0, len(word) - far))
-            told = rare[far:] & rare[:-far] & rare[middle]
-            at = np.flatnonzero((line[far:] == line[:-far]) & (told | few[far:]))
-            with np.errstate(over="ignore"):
-                code = mix(word[at] * np.uint64(5) + word[at + near] * np.uint64(3) + word[at + far]) >> np.uint64(1)
-            codes.append(code | np.where(told[at], np.uint64(0), np.uint64(1 << 63)))
-            owners.append(line[at])
-    code, owner = np.concatenate(codes), np.concatenate(owners)
-    # Of long lines, only hashes that can be among the smallest are sorted.
-    told = np.bincount(owner[code < 1 << 63], minlength=len(size))
-    able = np.flatnonzero(code <= np.where(told > 8 * KEYS, 4 * KEYS / np.maximum(told, 1), 2.0)[owner] * 2.0**63)
-    code, owner = code[able], owner[able]
-    order = np.lexsort((code, owner))
-    code, owner = code[order], owner[order]
-    fresh = np.ones(len(code), bool)
-    fresh[1:] = (code[1:] != code[:-1]) | (owner[1:] != owner[:-1])
-    code, owner = code[fresh], owner[fresh]
-    taken = np.arange(len(owner)) - np.searchsorted(owner, owner) < KEYS
-    return code[taken].astype(np.uint32).view(np.int32), np.searchsorted(owner[taken], np.arange(len(size) + 1))
+    owner = line.astype(np.uint64) << np.uint64(_CODE_BITS)
+    found = [np.zeros(0, np.uint64)]
+    with np.errstate(over="ignore"):
+        outer, inner = word * np.uint64(5), word * np.uint64(3)
+        for far in (2, 3, 4):
+            ends, within = rare[far:] & rare[:-far], line[far:] == line[:-far]
+            for near in range(1, far):
+                middle = slice(near, near + max(0, len(word) - far))
+                told = ends & rare[middle]
+                # Sums of hashes are hashes; the highest bit is kept for triples with a common word.
+                code = (outer[:-far] + inner[middle] + word[far:]) >> np.uint64(65 - _CODE_BITS)
+                code |= (~told).astype(np.uint64) << np.uint64(_CODE_BITS - 1)
+                found.append((owner[far:] | code)[within & (told | few[far:])])
+    code = np.sort(np.concatenate(found))
+    code = code[np.append(True, code[1:] != code[:-1])[: len(code)]]
+    begin = np.searchsorted(code, np.arange(len(size) + 1, dtype=np.uint64) << np.uint64(_CODE_BITS))
+    taken = np.arange(len(code)) - np.repeat(begin[:-1], np.diff(begin)) < KEYS
+    return code[taken].astype(np.uint32).view(np.int32), np.append(0, np.cumsum(np.minimum(np.diff(begin), KEYS)))
 
 
 def common_words(texts: DataFrame) -> np.ndarray:
@@ -244,6 +253,22 @@ def _similar_groups(table: pa.Table, percent: int) -> pa.Table:
     return pa.table({"component": name[several], "code": code[several]})
 
 
+def _places(ids: np.ndarray, line: np.ndarray) -> np.ndarray:
+    """A hash of each line's document and number."""
+    with np.errstate(over="ignore"):
+        return mix(mix(ids.astype(np.int64).view(np.uint64)) + line.astype(np.uint64))
+
+
+def _place_set(first: DataFrame) -> Candidates:
+    """The places of lines (id, line), as a set of bounded size that may hold a few more."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array(_places(batch.column(0).to_numpy(), batch.column(1).to_numpy()).view(np.int64))], ["code"])
+
+    return Candidates.sized(first.count() // 4).with_codes(first.mapInArrow(run, "code long"))
+
+
 def similar_hashes(lines: DataFrame, percent: int) -> DataFrame:
     """(component, code): groups of SimHashes (columns code and more) of distinct lines
     that may be similar. A SimHash is in no more groups than its lines have keys."""
@@ -284,6 +309,12 @@ def similar_lines(table: pa.Table, percent: int) -> np.ndarray:
     rows = np.diff(np.append(fresh, len(word)))
     low, high = np.empty((2, len(word)), np.int64)
     low[order], high[order] = np.repeat(fresh, rows), np.repeat(fresh + rows, rows)
+    shared = None
+    if len(lines) * len(word) <= _MATRIX_CELLS:
+        several = np.repeat(rows > 1, rows)
+        held = np.zeros((len(lines), int((rows > 1).sum())), np.float32)
+        held[held_by[several], np.repeat(np.arange(held.shape[1]), rows[rows > 1])] = 1
+        shared = held @ held.T
 
     root, todo = np.arange(len(lines)), np.ones(len(lines), bool)
     # Walk through each group; a line is only compared with lines not yet reached.
@@ -293,11 +324,13 @@ def similar_lines(table: pa.Table, percent: int) -> np.ndarray:
         while reached:
             i = reached.pop()
             own = slice(bounds[i], bounds[i + 1])
-            common = np.bincount(np.concatenate([held_by[a:b] for a, b in zip(low[own].tolist(), high[own].tolist())]), minlength=len(lines))
+            common = shared[i] if shared is not None else np.bincount(np.concatenate([held_by[a:b] for a, b in zip(low[own].tolist(), high[own].tolist())]), minlength=len(lines))
             # Every word that isn't common costs the longer line an edit.
             for j in np.flatnonzero(todo & (100 * common >= percent * np.maximum(size, size[i]))).tolist():
-                longest = max(size[i], size[j])
-                if 100 * (longest - word_edits(lines[i], lines[j])) >= percent * longest:
+                longest = max(len(lines[i]), len(lines[j]))
+                most = longest * (100 - percent) // 100
+                # Words changed in place are edits, but often not the fewest.
+                if len(lines[i]) == len(lines[j]) and sum(map(ne, lines[i], lines[j])) <= most or word_edits(lines[i], lines[j]) <= most:
                     root[j], todo[j] = first, False
                     reached.append(j)
     return root
@@ -318,13 +351,14 @@ def repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     Lines of fewer than ``least_words`` words are linked only when they are the same
     but for white space around them. Blank lines belong to no group."""
     texts = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    common = documents.sparkSession.sparkContext.broadcast(common_words(texts))
+    spark = documents.sparkSession
+    common = spark.sparkContext.broadcast(common_words(texts))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches, 1, 1 << 20):
             word, row, number, first = line_words(batch.column(1))
             rare = ~common.value[_slots(word)]
-            equal, similar = line_codes(word, first, rare)
+            equal, similar = line_hashes(word, first), similar_codes(word, first, rare)
             keys, begin = line_keys(word, first, rare)
             keys = pa.ListArray.from_arrays(pa.array(begin, pa.int32()), pa.array(keys))
             few = np.flatnonzero(np.diff(first) < least_words)
@@ -335,27 +369,41 @@ def repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str =
                 ["id", "line", "equal", "code", "more", "size", "keys"],
             )
 
-    lines = texts.mapInArrow(read, "id long, line int, equal long, code long, more long, size int, keys array<int>").checkpoint()
-    first = F.min(F.struct("id", "line"))
-    distinct = lines.groupBy("equal", "code", "more", "size").agg(first.alias("first"), F.first("keys").alias("keys")).checkpoint()
+    path = work_path(spark, "lines")
+    texts.mapInArrow(read, "id long, line int, equal long, code long, more long, size int, keys array<int>").write.parquet(path)
+    lines = spark.read.parquet(path)
+    distinct = lines.groupBy("equal", "code", "more", "size").agg(F.min(F.struct("id", "line")).alias("first")).checkpoint()
     long_lines = distinct.where(F.col("size") >= least_words)
+    firsts = spark.sparkContext.broadcast(_place_set(long_lines.select("first.*")))
+
+    def only_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            held = firsts.value.holds(_places(batch.column(0).to_numpy(), batch.column(1).to_numpy()))
+            yield pa.RecordBatch.from_arrays(batch.filter(pa.array(held)).columns[2:], ["code", "more", "size", "keys"])
+
+    # Keys are most of a line's bytes, so they stay where they are: a line that isn't the
+    # first of its kind is told by its place. The few that pass for first change no group.
+    keyed = lines.where(F.col("size") >= least_words).select("id", "line", "code", "more", "size", "keys").mapInArrow(only_first, "code long, more long, size int, keys array<int>")
     # Different lines can share one SimHash; then the hash is a group by itself.
-    grouped = long_lines.join(similar_hashes(long_lines, percent), "code", "left").select(F.col("equal").alias("id"), F.coalesce("component", "code").alias("component"))
+    grouped = long_lines.join(similar_hashes(keyed, percent), "code", "left").select(F.col("equal").alias("id"), F.coalesce("component", "code").alias("component"))
     crowded = grouped.groupBy("component").count().where("count > 1").select("component")
     regions = grouped.join(crowded, "component").select("id", "component").checkpoint()
+    candidates = long_lines.join(regions.select(F.col("id").alias("equal")).distinct(), "equal", "left_semi")
+    wanted = spark.sparkContext.broadcast(_place_set(candidates.select("first.*")))
 
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches, 1, 1 << 20):
             word, row, number, first = line_words(batch.column(1))
-            starts = np.searchsorted(row, np.arange(batch.num_rows + 1))
-            for i, wanted in enumerate(batch.column(2).to_pylist()):
-                at = [starts[i] + w["line"] for w in wanted]
-                yield pa.RecordBatch.from_arrays([pa.array([w["id"] for w in wanted]), pa.array([word[first[k] : first[k + 1]].view(np.int64) for k in at], pa.list_(pa.int64()))], ["id", "words"])
-
-    candidates = long_lines.select(F.col("equal").alias("id"), "first").join(regions.select("id").distinct(), "id", "left_semi")
-    wanted = candidates.groupBy(F.col("first.id").alias("id")).agg(F.collect_list(F.struct("id", F.col("first.line").alias("line"))).alias("wanted")).checkpoint()
-    compared = texts.join(_joinable(wanted, "wanted", 16), "id").select("id", "text", "wanted").mapInArrow(words, "id long, words array<long>")
-    links = region_links(deal_regions(compared, regions, 2048, 4096), lambda table: similar_lines(table, percent))
+            size = np.diff(first)
+            held = np.flatnonzero((size >= least_words) & wanted.value.holds(_places(batch.column(0).to_numpy()[row], number)))
+            bounds = np.append(0, np.cumsum(size[held]))
+            at = np.arange(bounds[-1]) + np.repeat(first[held] - bounds[:-1], size[held])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(line_hashes(word, first)[held].view(np.int64)), pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(word[at].view(np.int64)))], ["id", "words"]
+            )
+
+    compared = texts.mapInArrow(words, "id long, words array<long>")
+    links = region_links(deal_regions(compared, regions, 2048, 4096), lambda table: similar_lines(table, percent)).where("a <> b")
     grouped = components(links).withColumnRenamed("id", "equal")
     named = distinct.join(grouped, "equal", "left").select("equal", F.coalesce("component", "equal").alias("component"), "first")
     kept = named.groupBy("component").agg(F.min("first").alias("kept"))

@@ -24,7 +24,6 @@ from pyspark.sql.types import StructType
 
 from rookery.llm.chunks import flat_utf8, mix, numbered, span_hashes, text_batches, word_spans
 from rookery.llm.components import components, spanning
-from rookery.llm.fitting import sample_rows
 from rookery.llm.language import _TEXT
 from rookery.llm.phrases import Candidates
 from rookery.llm.regions import deal_regions, region_links
@@ -38,8 +37,8 @@ KEYS = 16
 MOST_BITS = 44
 #: In lines of fewer words, common words count as much as others, and fewer bits may differ.
 _SHORT, _SHORT_BITS = 16, 38
-#: Documents in which common words are counted, about, and the share and count that make a word common.
-_COUNTED_ROWS, _COMMON_SHARE, _COMMON_COUNT = 3000, 1e-4, 100
+#: The share and count that make a word common.
+_COMMON_SHARE, _COMMON_COUNT = 1e-4, 100
 _SLOT_BITS = 20
 #: Bytes of line lists that are sent to all tasks at most; larger ones are joined by shuffle.
 BROADCAST_BYTES = 32 << 20
@@ -175,7 +174,7 @@ def line_keys(word: np.ndarray, first: np.ndarray, rare: np.ndarray) -> tuple[np
 
 
 def common_words(texts: DataFrame) -> np.ndarray:
-    """Which hash slots hold words that are common in a sample of ``texts`` (id, text)."""
+    """Which hash slots hold words that are common in all ``texts`` (id, text)."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(1 << _SLOT_BITS, np.int64)
@@ -184,7 +183,7 @@ def common_words(texts: DataFrame) -> np.ndarray:
         at = np.flatnonzero(seen)
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(seen[at])], ["slot", "n"])
 
-    counted = sample_rows(texts, "id", _COUNTED_ROWS).select("text").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).checkpoint()
+    counted = texts.select("text").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).checkpoint()
     total = counted.agg(F.sum("n")).first()[0] or 0
     common = np.zeros(1 << _SLOT_BITS, bool)
     common[[r.slot for r in counted.where(F.col("n") >= max(_COMMON_COUNT, _COMMON_SHARE * total)).collect()]] = True

@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rookery.llm import bpe, language, line_dedup, near_duplicates, packing, phrases, token_files, toxicity
 from rookery.llm.jobs import tokenizer_file
@@ -106,6 +107,13 @@ def test_near_duplicates_equal_brute_force(spark, prose):
     assert [rows[i].n_shingles for i in range(len(texts))] == list(map(len, sets))
 
 
+def test_words_are_common_by_their_count_in_all_documents(spark):
+    """Made-up texts: one word is in exactly as many documents as make it common."""
+    docs = spark.range(4000).select("id", F.when(F.col("id") % 40 == 0, "often").otherwise(F.concat(F.lit("w"), F.col("id"))).alias("text"))
+    word = line_dedup.line_words(pa.array(["often"]))[0]
+    assert line_dedup.common_words(docs)[line_dedup._slots(word)].all()
+
+
 def test_sets_of_hashes_are_collected_packed(spark, monkeypatch):
     codes = [random.Random(4).getrandbits(63) - k for k in range(3000)] + [-1, -(1 << 63), 0]
     monkeypatch.setattr(phrases, "PACKED_SLOTS", 16)

@@ -3,8 +3,9 @@
 Every tree of the forest sorts all signatures by its own hash functions. Similar
 texts share long prefixes and so stand side by side; neighbours with a common
 prefix are candidates. Where a text has no neighbour at the usual depth, a prefix
-one hash shorter is enough. Candidates only tell which texts to compare: links are
-decided on the full shingle sets.
+one hash shorter is enough. Texts that only share a template stand side by side too,
+so candidates with one prefix are told apart by their whole signatures. What is left
+only tells which texts to compare: links are decided on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rookery.llm.chunks import text_batches
+from rookery.llm.chunks import mix, text_batches
 from rookery.llm.components import components, smallest_reachable
 from rookery.llm.regions import deal_regions, region_links
 from rookery.llm.shingles import minhashes, shingle_sets
@@ -24,11 +25,15 @@ from rookery.operators.sizing import broadcast_if_small
 from rookery.session import checkpoint_root
 
 TREES, DEPTH, LEAST_DEPTH = 10, 6, 3
+#: Of all 60 hashes, those that candidates have in common at least. Texts with four fifths
+#: of their shingles in common have fewer in about 3 of a million cases.
+LEAST_EQUAL = 33
+_FOUND = ["id", "component", "tree", "label"]
 
 
 def signatures(documents: DataFrame, width: int) -> DataFrame:
-    """(id, n_shingles, set_a, set_b, labels): the size of each text's shingle set,
-    two hashes that identify the set, and its label in every tree."""
+    """(id, n_shingles, set_a, set_b, labels, sketch): the size of each text's shingle set,
+    two hashes that identify the set, its label in every tree, and a byte of each hash."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches, 1, 1 << 20):
@@ -39,18 +44,19 @@ def signatures(documents: DataFrame, width: int) -> DataFrame:
             rows = len(bounds) - 1
             flat = pa.Array.from_buffers(pa.binary(4 * DEPTH), rows * TREES, [None, pa.py_buffer(hashes.tobytes())]).cast(pa.binary())
             labels = pa.ListArray.from_arrays(pa.array(np.arange(rows + 1) * TREES, pa.int32()), flat)
+            sketch = pa.Array.from_buffers(pa.binary(TREES * DEPTH), rows, [None, pa.py_buffer(hashes.astype(np.uint8).tobytes())]).cast(pa.binary())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(np.diff(bounds)), pa.array((total[bounds[1:]] - total[bounds[:-1]]).view(np.int64)), pa.array((folded[bounds[1:]] - folded[bounds[:-1]]).view(np.int64)), labels],
-                ["id", "n_shingles", "set_a", "set_b", "labels"],
+                [batch.column(0), pa.array(np.diff(bounds)), pa.array((total[bounds[1:]] - total[bounds[:-1]]).view(np.int64)), pa.array((folded[bounds[1:]] - folded[bounds[:-1]]).view(np.int64)), labels, sketch],
+                ["id", "n_shingles", "set_a", "set_b", "labels", "sketch"],
             )
 
-    return documents.mapInArrow(run, "id long, n_shingles long, set_a long, set_b long, labels array<binary>")
+    return documents.mapInArrow(run, "id long, n_shingles long, set_a long, set_b long, labels array<binary>, sketch binary")
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Candidates among rows sorted by (tree, label, id): each run of neighbours
-    with common prefixes, as links to its smallest id. The first and last row come
-    back too, with their label, so that runs can be joined across tasks."""
+    """Candidates among rows sorted by (tree, label, id), as (id, component): rows that
+    stand beside one with a common prefix, by tree and prefix. The first and last row
+    come back too, with their label, so that neighbours in different tasks are found."""
     last: pa.RecordBatch | None = None
     for batch in batches:
         if not batch.num_rows:
@@ -62,12 +68,12 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         same = np.logical_and.accumulate(label[1:] == label[:-1], axis=1).sum(1) * (tree[1:] == tree[:-1])
         around = np.maximum(np.append(same, 0), np.append(0, same))
         lone = np.minimum(around[1:], around[:-1]) < LEAST_DEPTH
-        joined = (same >= LEAST_DEPTH) | ((same == LEAST_DEPTH - 1) & lone)
-        begin = np.flatnonzero(np.append(True, ~joined))
-        low = np.repeat(np.minimum.reduceat(ids, begin), np.diff(np.append(begin, len(ids))))
-        linked = np.flatnonzero(low != ids)
-        none = pa.nulls(len(linked), pa.binary())
-        yield pa.RecordBatch.from_arrays([pa.array(low[linked]), pa.array(ids[linked]), pa.nulls(len(linked), pa.int32()), none], ["a", "b", "tree", "label"])
+        for depth, joined in ((LEAST_DEPTH, same >= LEAST_DEPTH), (LEAST_DEPTH - 1, (same == LEAST_DEPTH - 1) & lone)):
+            at = np.flatnonzero(np.append(joined, False) | np.append(False, joined))
+            name = np.full(len(at), depth, np.uint64) + tree[at].astype(np.uint64) * np.uint64(DEPTH)
+            for k in range(depth):
+                name = mix(name + label[at, k].astype(np.uint64))
+            yield pa.RecordBatch.from_arrays([pa.array(ids[at]), pa.array(name.view(np.int64)), pa.nulls(len(at), pa.int32()), pa.nulls(len(at), pa.binary())], _FOUND)
         last = rows.slice(len(ids) - 1)
         if first:
             yield _border(rows.slice(0, 1))
@@ -76,19 +82,30 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _border(row: pa.RecordBatch) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([row.column(2), row.column(2), row.column(0).cast(pa.int32()), row.column(1)], ["a", "b", "tree", "label"])
+    return pa.RecordBatch.from_arrays([row.column(2), row.column(2), row.column(0).cast(pa.int32()), row.column(1)], _FOUND)
 
 
-def candidates(signed: DataFrame) -> DataFrame:
-    """Links (a, b) that connect all rows standing side by side in some tree."""
-    kind = "a long, b long, tree int, label binary"
+def _alike(table: pa.Table) -> np.ndarray:
+    """For each row (column sketch), the first row that is reached by signatures with enough equal hashes."""
+    sketch = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(len(table), -1)
+    adjacent = np.empty((len(sketch), len(sketch)), bool)
+    for low in range(0, len(sketch), 16):
+        adjacent[low : low + 16] = (sketch[low : low + 16, None] == sketch).sum(2, dtype=np.uint8) >= LEAST_EQUAL
+    return smallest_reachable(adjacent)
+
+
+def candidates(signed: DataFrame, block_rows: int = 512) -> DataFrame:
+    """Links (a, b) that connect rows which stand side by side in some tree and have
+    similar signatures."""
+    kind = "id long, component long, tree int, label binary"
     rows = signed.select("id", F.posexplode("labels").alias("tree", "label")).select("tree", "label", "id")
     # The id is part of the order, so that equal labels, however many, spread over tasks.
     sorted_rows = rows.repartitionByRange("tree", "label", "id").sortWithinPartitions("tree", "label", "id")
     found = sorted_rows.mapInArrow(_neighbours, kind).checkpoint()
-    borders = found.where("label is not null").select("tree", "label", F.col("a").alias("id"))
+    borders = found.where("label is not null").select("tree", "label", "id")
     across = borders.coalesce(1).sortWithinPartitions("tree", "label", "id").mapInArrow(_neighbours, kind)
-    return found.where("label is null").unionByName(across.where("label is null")).select("a", "b")
+    runs = found.unionByName(across).where("label is null").select("id", "component").distinct().checkpoint()
+    return region_links(deal_regions(signed.select("id", "sketch"), runs, block_rows, 16 * block_rows), _alike)
 
 
 def overlaps(sets: list[np.ndarray]) -> np.ndarray:
@@ -124,7 +141,7 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     # Equal sets are one class, compared through its smallest id only.
     same = ["n_shingles", "set_a", "set_b"]
     classes = signed.where("n_shingles > 0").groupBy(*same).agg(F.min("id").alias("class"), F.count("*").alias("copies"))
-    copies = signed.drop("labels").join(classes.where("copies > 1"), same).select("id", "class").where("id <> class").checkpoint()
+    copies = signed.drop("labels", "sketch").join(classes.where("copies > 1"), same).select("id", "class").where("id <> class").checkpoint()
     single = signed.where("n_shingles > 0").join(copies.select("id"), "id", "left_anti")
     regions = components(candidates(single))
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rookery.llm import bpe, language, line_dedup, near_duplicates, packing, phrases, token_files, toxicity
+from rookery.llm.components import components
 from rookery.llm.jobs import tokenizer_file
 from rookery.llm.word_tokens import word_tokenizer
 
@@ -107,6 +108,18 @@ def test_near_duplicates_equal_brute_force(spark, prose):
     assert [rows[i].n_shingles for i in range(len(texts))] == list(map(len, sets))
 
 
+def test_texts_that_share_half_their_words_are_no_candidates(spark, prose):
+    """Made-up pages with one template: few are compared, and the copies among them are found."""
+    template = prose("xa", 60, 1)
+    texts = [f"{template} {prose('yb', 60, k)}" for k in range(600)]
+    copies = [f"{text} again" for text in texts[:40]]
+    docs = frame(spark, texts + copies).select(F.col("doc_id").alias("id"), "text")
+    regions = components(near_duplicates.candidates(near_duplicates.signatures(docs, 4).checkpoint()))
+    assert regions.groupBy("component").count().agg(F.max("count")).first()[0] < 20
+    groups = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(frame(spark, texts + copies), width=4).collect()}
+    assert all(groups[600 + k] == k for k in range(40)) and len(set(groups.values())) == 600
+
+
 def test_words_are_common_by_their_count_in_all_documents(spark):
     """Made-up texts: one word is in exactly as many documents as make it common."""
     docs = spark.range(4000).select("id", F.when(F.col("id") % 40 == 0, "often").otherwise(F.concat(F.lit("w"), F.col("id"))).alias("text"))

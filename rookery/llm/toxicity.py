@@ -28,6 +28,8 @@ FIT_ROWS = 12_000
 #: Terms at most; those that tell the labels apart best.
 MOST_TERMS = 4096
 _GRAM, _BITS, _BLOCK = 5, 22, 128
+#: Blocks are skipped one by one where at most one in so many is left.
+_FEW = 32
 
 
 def gram_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -75,26 +77,36 @@ class ExampleIndex:
         cosines go to the smaller slot. Examples that share no term are left out."""
         bound = weights @ self.peaks[terms]
         best_slots, best = np.zeros(0, np.int64), np.zeros(0)
-        order, at, step = np.argsort(-bound, kind="stable"), 0, 4
+        order, step = np.argsort(-bound, kind="stable"), 4
         # Blocks are scored in growing groups, the most promising first.
-        while at < len(order):
-            blocks = order[at : at + step]
-            blocks = blocks[bound[blocks] > (best[-1] - 1e-6 if len(best) == k else 0)]
-            if not len(blocks):
-                break
-            begin = self.cuts[terms[:, None], blocks].ravel()
-            size = self.cuts[terms[:, None], blocks + 1].ravel() - begin
-            posting = np.arange(size.sum()) + np.repeat(begin - np.cumsum(size) + size, size)
-            score = np.bincount(self.slots[posting], self.weights[posting] * np.repeat(np.repeat(weights, len(blocks)), size))
+        while len(order):
+            order = order[bound[order] > (best[-1] - 1e-6 if len(best) == k else 0)]
+            if step > 4 and len(order) * _FEW > len(bound):
+                # Too many are left for skipping to pay: a term's postings are read faster in one piece.
+                score, order = self._all_scores(terms, weights), order[:0]
+                best_slots, best = best_slots[:0], best[:0]
+            else:
+                blocks, order = order[:step], order[step:]
+                begin = self.cuts[terms[:, None], blocks].ravel()
+                size = self.cuts[terms[:, None], blocks + 1].ravel() - begin
+                posting = np.arange(size.sum()) + np.repeat(begin - np.cumsum(size) + size, size)
+                score = np.bincount(self.slots[posting], self.weights[posting] * np.repeat(np.repeat(weights, len(blocks)), size))
             found = np.flatnonzero(score)
             if len(found) > k:
                 found = found[score[found] >= np.partition(score[found], -k)[-k]]
             best, best_slots = np.concatenate([best, score[found]]), np.concatenate([best_slots, found])
             first = np.lexsort((best_slots, -best))[:k]
             best, best_slots = best[first], best_slots[first]
-            at, step = at + step, 2 * step
+            step *= 2
         return best_slots, best
 
+    def _all_scores(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """The cosine of every example."""
+        score = np.zeros(len(self.ids))
+        for weight, begin, end in zip(weights.tolist(), self.cuts[terms, 0].tolist(), self.cuts[terms, -1].tolist()):
+            score[self.slots[begin:end]] += self.weights[begin:end] * weight
+        return score
+
     def vote(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[float, np.ndarray, np.ndarray]:
         """Probability of label 1, and the evidence for it. The neighbours vote
         with their squared cosines against half a vote for the prior."""

@@ -241,6 +241,23 @@ def test_terms_that_tell_for_either_label_count(spark, prose):
     assert set(friend[friend >= 0].tolist()) & set(index.grams.tolist())
 
 
+def test_examples_are_read_in_one_piece_where_skipping_does_not_pay(monkeypatch):
+    """Both ways of reading give the same examples; with equal peaks no block can be skipped."""
+    draw = np.random.default_rng(4)
+    rows, terms = 128 * 40, 5
+    slots, weights = np.tile(np.arange(rows), terms), draw.random(rows * terms)
+    cuts = np.arange(terms)[:, None] * rows + np.arange(41) * 128
+    index = toxicity.ExampleIndex(np.arange(terms), np.ones(terms), np.arange(rows), np.zeros(rows), slots, weights, cuts, np.ones((terms, 40)), 0.0, 0.0)
+    read = []
+    whole = toxicity.ExampleIndex._all_scores
+    monkeypatch.setattr(toxicity.ExampleIndex, "_all_scores", lambda *a: read.append(1) or whole(*a))
+    found = index.nearest(np.arange(terms), np.full(terms, 0.4), 15)
+    monkeypatch.setattr(toxicity, "_FEW", 0)
+    for one, other in zip(found, index.nearest(np.arange(terms), np.full(terms, 0.4), 15)):
+        assert one.tolist() == other.tolist() and len(one) == 15
+    assert len(read) == 1
+
+
 def test_block_maxima_find_the_exact_nearest():
     draw = np.random.default_rng(4)
     dense = draw.random((700, 30)) * (draw.random((700, 30)) < 0.15)

@@ -55,6 +55,38 @@ def test_logistic_reaches_the_stated_optimum(spark, train, balanced):
     assert gw < 1e-3 and gb < 1e-3
 
 
+def test_dependent_features_need_few_passes(spark):
+    # The third feature is the difference of the others, and the fourth nearly one of them.
+    rows = [(a, b, a - b, a + 3 * b * b, y) for a, b, y in _rows(5000)]
+    names = ["x1", "x2", "x3", "x4"]
+    data = spark.createDataFrame(rows, ", ".join(f"{c} double" for c in names) + ", label string")
+    model = logistic_trainer()(data, names)
+    assert model.stages[-1].summary.totalIterations < 40
+    p = np.array([[r[f"proba_{label}"] for label in SORTED_LABELS] for r in predict(model, data).collect()])
+    x = np.array([r[:4] for r in rows])
+    x = (x - x.mean(0)) / x.std(0)
+    left = (np.eye(3)[[SORTED_LABELS.index(r[4]) for r in rows]] - p).T @ x
+    # At the optimum these are the weights, and with them come the same probabilities.
+    logits = x @ left.T
+    gaps = np.log(p) - logits
+    gaps -= gaps.mean(1, keepdims=True)
+    assert np.abs(gaps - gaps.mean(0)).max() < 1e-3
+
+
+def test_trees_score_like_a_walk_from_the_root():
+    draw = np.random.default_rng(5)
+    x = np.round(draw.normal(size=(500, 3)), 1)
+    trees = boost(x, draw.integers(0, 3, 500), Boosting(rounds=5))
+    scores = np.tile(trees.start, (len(x), 1))
+    for i, (feature, threshold, leaf) in enumerate(zip(trees.feature, trees.threshold, trees.leaf)):
+        for row, score in zip(x, scores):
+            node = 0
+            while node < len(feature):
+                node = 2 * node + 1 + int(row[feature[node]] > threshold[node])
+            score[i % 3] += leaf[node - len(feature)]
+    assert np.array_equal(trees.probabilities(x), softmax(scores))
+
+
 def test_balanced_weights_sum_to_n():
     counts = {"win": 50, "loss": 40, "draw": 10}
     w = balanced_weights(counts)

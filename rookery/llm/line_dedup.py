@@ -12,7 +12,8 @@ candidates are read again, and within the group of each key their edit similarit
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import compress, count
 from operator import ne
 
 import numpy as np
@@ -46,6 +47,8 @@ BROADCAST_BYTES = 32 << 20
 _CODE_BITS, _SORTED_LINES = 40, 1 << 23
 #: Keys that one task compares, about.
 _PACK_ROWS = 400_000
+#: Keys among which one task finds the repeated ones, about.
+_COUNTED_KEYS = 4_000_000
 #: Lines times words up to which all lines' common words are counted by one matrix product.
 _MATRIX_CELLS = 1 << 22
 #: Lines with one key from which they are compared in blocks, by several tasks.
@@ -80,6 +83,20 @@ def _line_begins(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     return begins[order], row[order]
 
 
+def _lines_at(texts: pa.Array, wanted: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> pa.Array:
+    """The lines for which ``wanted`` (of their rows and numbers there) is true, as texts."""
+    data, offsets = flat_utf8(texts)
+    begins, row = _line_begins(data, offsets)
+    held = np.flatnonzero(wanted(row, np.arange(len(row)) - np.searchsorted(row, row)))
+    size = np.append(begins[1:], len(data))[held] - begins[held]
+    bounds = np.append(0, np.cumsum(size))
+    at = np.arange(bounds[-1]) + np.repeat(begins[held] - bounds[:-1], size)
+    # The line feeds at their ends would begin further lines.
+    found = data[at]
+    found[found == 0x0A] = 0x20
+    return pa.Array.from_buffers(pa.large_binary(), len(held), [None, pa.py_buffer(bounds), pa.py_buffer(found)])
+
+
 def plain_hashes(texts: pa.Array, wanted: np.ndarray) -> np.ndarray:
     """Hashes of the ``wanted`` lines as they stand, without white space around them; 0 for blank lines."""
     data, offsets = flat_utf8(texts)
@@ -192,6 +209,11 @@ def common_words(texts: DataFrame) -> np.ndarray:
 
 def word_edits(a: list[int], b: list[int]) -> int:
     """Levenshtein distance of two word sequences; one bit of an integer per word of ``a``."""
+    # Equal words at both ends cost nothing, and similar lines have many.
+    begin = next(compress(count(), map(ne, a, b)), min(len(a), len(b)))
+    a, b = a[begin:], b[begin:]
+    end = next(compress(count(), map(ne, reversed(a), reversed(b))), min(len(a), len(b)))
+    a, b = a[: len(a) - end], b[: len(b) - end]
     if not a or not b:
         return max(len(a), len(b))
     where: dict[int, int] = {}
@@ -236,6 +258,13 @@ def _similar_groups(table: pa.Table, percent: int) -> pa.Table:
         if len(a) > 2 * len(key):
             a, b = spanning(a, b)
         step += 1
+        if step >= 8 and step & (step - 1) == 0:
+            # Keys whose lines are all connected by now need no more comparisons.
+            a, b = spanning(a, b)
+            reached = np.arange(len(key))
+            reached[b] = a
+            whole = np.minimum.reduceat(reached, begin) == np.maximum.reduceat(reached, begin)
+            left = left[~np.repeat(whole, rows)[left]]
     group = np.where(crowded, np.repeat(begin, rows), np.arange(len(key)))
     low, member = spanning(a, b)
     group[member] = low
@@ -268,23 +297,60 @@ def _place_set(first: DataFrame) -> Candidates:
     return Candidates.sized(first.count() // 4).with_codes(first.mapInArrow(run, "code long"))
 
 
-def similar_hashes(lines: DataFrame, percent: int) -> DataFrame:
+def _repeated_keys(batches: Iterator[pa.RecordBatch], packs: int) -> Iterator[pa.RecordBatch]:
+    """The keys of each batch by pack, as the bytes of one array. What a key repeats
+    beyond two times tells nothing more."""
+    for batch in batches:
+        keys = np.sort(batch.column(0).flatten().to_numpy())
+        keys = keys[np.append([True, True], (keys[2:] != keys[1:-1]) | (keys[2:] != keys[:-2]))[: len(keys)]]
+        pack = (mix(keys.astype(np.uint64)) % np.uint64(packs)).astype(np.int64)
+        order = np.argsort(pack, kind="stable")
+        parts = np.split(keys[order], np.cumsum(np.bincount(pack, minlength=packs))[:-1])
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(packs)), pa.array([part.tobytes() for part in parts], pa.binary())], ["pack", "keys"])
+
+
+def shared_keys(first_lines: Callable[[pa.RecordBatch], pa.RecordBatch], lines: DataFrame, rows: int) -> DataFrame:
+    """(code) of the keys that several of the first lines have; they are about ``rows``."""
+    packs = max(1, rows * KEYS // _COUNTED_KEYS)
+
+    def repeated(table: pa.Table) -> pa.Table:
+        keys = np.sort(np.frombuffer(b"".join(table["keys"].to_pylist()), np.int32))
+        return pa.table({"code": np.unique(keys[1:][keys[1:] == keys[:-1]]).astype(np.int64)})
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _repeated_keys((first_lines(batch).select(["keys"]) for batch in batches), packs)
+
+    return lines.select("id", "line", "keys").mapInArrow(run, "pack long, keys binary").groupBy("pack").applyInArrow(repeated, "code long")
+
+
+def similar_hashes(lines: DataFrame, first: DataFrame, percent: int) -> DataFrame:
     """(component, code): groups of SimHashes (columns code and more) of distinct lines
-    that may be similar. A SimHash is in no more groups than its lines have keys."""
+    that may be similar. A SimHash is in no more groups than its lines have keys.
+
+    Of ``lines`` only the ``first`` of their kind (id, line) count. Keys are most of a
+    line's bytes, so they stay where they are, and a first line is told by its place.
+    The few others that pass for first change no group."""
+    places, rows = lines.sparkSession.sparkContext.broadcast(_place_set(first)), first.count()
+
+    # Part of the steps that need it: as a step of its own it would take one more Python
+    # process on every core, and these keep their memory.
+    def first_lines(batch: pa.RecordBatch) -> pa.RecordBatch:
+        return batch.filter(pa.array(places.value.holds(_places(batch.column(0).to_numpy(), batch.column(1).to_numpy()))))
+
     # Most keys belong to one line only. They are counted alone, and only the others
     # take the rest of their line along.
-    shared = lines.select(F.explode("keys").alias("key")).groupBy("key").count().where("count > 1").select(F.col("key").cast("long").alias("code")).checkpoint()
+    shared = shared_keys(first_lines, lines, rows).checkpoint()
     repeated = lines.sparkSession.sparkContext.broadcast(Candidates.sized(shared.count() // 4).with_codes(shared))
 
     def with_shared_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys, line = batch.column(3).flatten(), pc.list_parent_indices(batch.column(3))
+        for batch in map(first_lines, batches):
+            keys, line = batch.column(5).flatten(), pc.list_parent_indices(batch.column(5))
             held = pa.array(repeated.value.holds(keys.to_numpy().astype(np.int64).view(np.uint64)))
             line = line.filter(held)
-            yield pa.RecordBatch.from_arrays([*(batch.column(i).take(line) for i in range(3)), keys.filter(held)], ["code", "more", "size", "key"])
+            yield pa.RecordBatch.from_arrays([*(batch.column(i).take(line) for i in range(2, 5)), keys.filter(held)], ["code", "more", "size", "key"])
 
-    packs = max(1, lines.count() * KEYS // _PACK_ROWS)
-    keyed = lines.select("code", "more", "size", "keys").mapInArrow(with_shared_keys, "code long, more long, size int, key int")
+    packs = max(1, rows * KEYS // _PACK_ROWS)
+    keyed = lines.select("id", "line", "code", "more", "size", "keys").mapInArrow(with_shared_keys, "code long, more long, size int, key int")
     packed = keyed.groupBy(F.pmod(F.xxhash64("key"), F.lit(packs)).alias("pack"))
     return packed.applyInArrow(lambda table: _similar_groups(table, percent), "component long, code long").distinct()
 
@@ -292,12 +358,12 @@ def similar_hashes(lines: DataFrame, percent: int) -> DataFrame:
 def similar_lines(table: pa.Table, percent: int) -> np.ndarray:
     """For each line (column words), the first line that it is connected to by word edit
     similarities of at least ``percent`` / 100."""
-    lines = table["words"].to_pylist()
-    size = np.fromiter(map(len, lines), np.int64, len(lines))
-    line, bounds = np.repeat(np.arange(len(lines)), size), np.append(0, np.cumsum(size)).tolist()
+    words = table["words"].combine_chunks()
+    word, size = words.flatten().to_numpy(), pc.list_value_length(words).to_numpy().astype(np.int64)
+    line, bounds, plain = np.repeat(np.arange(len(size)), size), np.append(0, np.cumsum(size)).tolist(), word.tolist()
+    lines = [plain[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
     # The n-th occurrence of a word in its line meets only the n-th ones of other lines,
     # so that lines meet as often as they have words in common.
-    word = table["words"].combine_chunks().flatten().to_numpy()
     order = np.lexsort((word, line))
     fresh = np.flatnonzero(np.append(True, (word[order][1:] != word[order][:-1]) | (line[order][1:] != line[order][:-1])))
     nth = np.empty(len(word), np.int64)
@@ -373,18 +439,8 @@ def repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     lines = spark.read.parquet(path)
     distinct = lines.groupBy("equal", "code", "more", "size").agg(F.min(F.struct("id", "line")).alias("first")).checkpoint()
     long_lines = distinct.where(F.col("size") >= least_words)
-    firsts = spark.sparkContext.broadcast(_place_set(long_lines.select("first.*")))
-
-    def only_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            held = firsts.value.holds(_places(batch.column(0).to_numpy(), batch.column(1).to_numpy()))
-            yield pa.RecordBatch.from_arrays(batch.filter(pa.array(held)).columns[2:], ["code", "more", "size", "keys"])
-
-    # Keys are most of a line's bytes, so they stay where they are: a line that isn't the
-    # first of its kind is told by its place. The few that pass for first change no group.
-    keyed = lines.where(F.col("size") >= least_words).select("id", "line", "code", "more", "size", "keys").mapInArrow(only_first, "code long, more long, size int, keys array<int>")
     # Different lines can share one SimHash; then the hash is a group by itself.
-    grouped = long_lines.join(similar_hashes(keyed, percent), "code", "left").select(F.col("equal").alias("id"), F.coalesce("component", "code").alias("component"))
+    grouped = long_lines.join(similar_hashes(lines.where(F.col("size") >= least_words), long_lines.select("first.*"), percent), "code", "left").select(F.col("equal").alias("id"), F.coalesce("component", "code").alias("component"))
     crowded = grouped.groupBy("component").count().where("count > 1").select("component")
     regions = grouped.join(crowded, "component").select("id", "component").checkpoint()
     candidates = long_lines.join(regions.select(F.col("id").alias("equal")).distinct(), "equal", "left_semi")
@@ -392,11 +448,11 @@ def repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str =
 
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches, 1, 1 << 20):
-            word, row, number, first = line_words(batch.column(1))
-            size = np.diff(first)
-            held = np.flatnonzero((size >= least_words) & wanted.value.holds(_places(batch.column(0).to_numpy()[row], number)))
-            bounds = np.append(0, np.cumsum(size[held]))
-            at = np.arange(bounds[-1]) + np.repeat(first[held] - bounds[:-1], size[held])
+            word, _, _, first = line_words(_lines_at(batch.column(1), lambda row, number: wanted.value.holds(_places(batch.column(0).to_numpy()[row], number))))
+            held = np.flatnonzero(np.diff(first) >= least_words)
+            size = np.diff(first)[held]
+            bounds = np.append(0, np.cumsum(size))
+            at = np.arange(bounds[-1]) + np.repeat(first[held] - bounds[:-1], size)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(line_hashes(word, first)[held].view(np.int64)), pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(word[at].view(np.int64)))], ["id", "words"]
             )
@@ -431,13 +487,11 @@ def drop_repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col:
         for batch in batches:
             texts, counts, gone = [], [], []
             for text, drop in zip(batch.column(text_at).to_pylist(), batch.column(removed_at).to_pylist()):
-                lines = [] if text is None else text.split("\n")
+                counts.append(0 if text is None else text.count("\n") + 1)
                 if drop:
                     without = set(drop)
-                    texts.append("\n".join([line for i, line in enumerate(lines) if i not in without]))
-                else:
-                    texts.append(text)
-                counts.append(len(lines))
+                    text = "\n".join([line for i, line in enumerate(text.split("\n")) if i not in without])
+                texts.append(text)
                 gone.append(len(drop or ()))
             columns = [pa.array(texts, pa.string()) if i == text_at else c for i, c in enumerate(batch.columns[:removed_at])]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(counts, pa.int32()), pa.array(gone, pa.int32())], [*names, "n_lines", "n_removed"])

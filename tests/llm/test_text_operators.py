@@ -154,6 +154,15 @@ def test_lines_that_differ_in_their_numbers_stay(spark):
     assert line_dedup.drop_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_the_search_for_similar_lines_takes_one_python_process_on_a_core(spark, prose, monkeypatch):
+    """Python steps that follow each other within a stage run in processes of their own."""
+    found = []
+    monkeypatch.setattr(line_dedup, "similar_hashes", lambda *given, search=line_dedup.similar_hashes: found.append(search(*given)) or found[-1])
+    line_dedup.repeated_lines(frame(spark, [prose("xa", 20, n) for n in range(5)]))
+    steps = [part.count("InArrow ") for part in found[0]._jdf.queryExecution().executedPlan().toString().split("Exchange")]
+    assert sum(steps) == 2 and max(steps) == 1
+
+
 def test_removed_lines_equal_a_comparison_of_all_pairs(spark):
     """Of every group that word edits connect, the first line stays."""
     draw = random.Random(11)

@@ -12,13 +12,13 @@ candidates are read again, and within the group of each key their edit similarit
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterator
 from itertools import compress, count
 from operator import ne
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -41,6 +41,8 @@ _SHORT, _SHORT_BITS = 16, 38
 #: The share and count that make a word common.
 _COMMON_SHARE, _COMMON_COUNT = 1e-4, 100
 _SLOT_BITS = 20
+#: Parts in which the slots' counts are added up.
+_SLOT_PARTS = 512
 #: Bytes of line lists that are sent to all tasks at most; larger ones are joined by shuffle.
 BROADCAST_BYTES = 32 << 20
 #: Bits by which a line's triples of words are sorted, and lines that are sorted at once at most.
@@ -146,14 +148,22 @@ def similar_codes(word: np.ndarray, first: np.ndarray, rare: np.ndarray) -> np.n
     if len(full):
         begin = np.searchsorted(once, first[:-1][full])
         total = np.add.reduceat(weight, begin)
-        # Several bits are counted at once, in lanes of one integer that are wide enough for all words.
-        width = 16 if total.max() < 1 << 16 else 32
-        lanes = np.uint64(sum(1 << at for at in range(0, 64, width)))
+        # Eight bits are counted at once, in the bytes of one integer. These hold the weights
+        # of 63 words, so longer lines are counted in parts.
+        parts = -(-np.diff(np.append(begin, len(once))) // 63)
+        part = np.append(0, np.cumsum(parts))
+        cuts = np.repeat(begin - 63 * part[:-1], parts) + 63 * np.arange(part[-1])
+        lanes = np.uint64(0x0101010101010101)
         for half, code in enumerate((word[once], mix(word[once]))):
-            ones = np.empty((len(full), width), np.uint64)
-            for bit in range(width):
-                ones[:, bit] = np.add.reduceat((code >> np.uint64(bit) & lanes) * weight, begin)
-            ones = ones.view(f"<u{width // 8}").reshape(len(full), width, -1).transpose(0, 2, 1).reshape(len(full), 64)
+            ones = np.empty((len(cuts), 8), np.uint64)
+            for bit in range(8):
+                ones[:, bit] = np.add.reduceat((code >> np.uint64(bit) & lanes) * weight, cuts)
+            ones = ones.view(np.uint8)
+            total_ones, more = ones[part[:-1]].astype(np.uint32), np.flatnonzero(parts > 1)
+            for nth in range(1, int(parts.max())):
+                more = more[parts[more] > nth]
+                total_ones[more] += ones[part[more] + nth]
+            ones = total_ones.reshape(-1, 8, 8).transpose(0, 2, 1).reshape(-1, 64)
             similar[full, half] = np.packbits(ones > (total >> np.uint64(1))[:, None], axis=1, bitorder="little").view(np.uint64)[:, 0]
     return similar
 
@@ -197,10 +207,15 @@ def common_words(texts: DataFrame) -> np.ndarray:
         seen = np.zeros(1 << _SLOT_BITS, np.int64)
         for batch in text_batches(batches, 0, 1 << 20):
             seen += np.bincount(_slots(line_words(batch.column(0))[0]), minlength=len(seen))
+        yield pa.RecordBatch.from_arrays([pa.array(range(_SLOT_PARTS)), pa.array([part.tobytes() for part in np.split(seen, _SLOT_PARTS)], pa.binary())], ["part", "seen"])
+
+    def added(table: pa.Table) -> pa.Table:
+        seen = sum(np.frombuffer(part.as_buffer(), np.int64) for part in table["seen"])
         at = np.flatnonzero(seen)
-        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(seen[at])], ["slot", "n"])
+        return pa.table({"slot": at + table["part"][0].as_py() * len(seen), "n": seen[at]})
 
-    counted = texts.select("text").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).checkpoint()
+    # A row for each slot of each task would cost more than counting the words.
+    counted = texts.select("text").mapInArrow(count, "part long, seen binary").groupBy("part").applyInArrow(added, "slot long, n long").checkpoint()
     total = counted.agg(F.sum("n")).first()[0] or 0
     common = np.zeros(1 << _SLOT_BITS, bool)
     common[[r.slot for r in counted.where(F.col("n") >= max(_COMMON_COUNT, _COMMON_SHARE * total)).collect()]] = True
@@ -232,6 +247,15 @@ def word_edits(a: list[int], b: list[int]) -> int:
     return score
 
 
+def most_edits(a: np.ndarray, b: np.ndarray) -> int:
+    """The edits that turn one word sequence into the other by changing words in place and
+    putting in one run of words. Others may need fewer."""
+    a, b = sorted((a, b), key=len)
+    more = len(b) - len(a)
+    before, after = (np.append(0, np.cumsum(a != b[at : at + len(a)])) for at in (0, more))
+    return more + int((before - after).min() + after[-1])
+
+
 def _alike(code: np.ndarray, more: np.ndarray, size: np.ndarray, a, b, percent: int) -> np.ndarray:
     """Whether the lines at ``a`` and ``b`` can be similar, by their SimHashes and sizes."""
     code, more = code.view(np.uint64), more.view(np.uint64)
@@ -242,7 +266,9 @@ def _alike(code: np.ndarray, more: np.ndarray, size: np.ndarray, a, b, percent:
 
 def _similar_groups(table: pa.Table, percent: int) -> pa.Table:
     """Groups of lines that share a key and are connected by similar SimHashes, as
-    (component, code). Equal groups found by different keys have the same component.
+    (component, code). Groups are named by their smallest hash: those that different keys
+    find among nearly the same lines mostly share it and become one, so that their lines
+    are compared once and not for every key.
     The lines of a crowded key are one group as they are; it is compared in blocks."""
     key, code, more, size = (table[c].to_numpy() for c in ("key", "code", "more", "size"))
     order = np.lexsort((code, key))
@@ -275,12 +301,23 @@ def _similar_groups(table: pa.Table, percent: int) -> pa.Table:
     group, code = group[fresh], code[fresh]
     begin = np.flatnonzero(np.append(True, group[1:] != group[:-1]))
     rows = np.diff(np.append(begin, len(group)))
-    with np.errstate(over="ignore"):
-        name = np.repeat(mix(np.add.reduceat(mix(code.view(np.uint64)), begin)), rows).view(np.int64)
+    name = np.repeat(np.minimum.reduceat(mix(code.view(np.uint64)), begin), rows).view(np.int64)
     several = np.repeat(rows > 1, rows)
     return pa.table({"component": name[several], "code": code[several]})
 
 
+def _packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Each row's values, values[bounds[i]:bounds[i + 1]], as bytes. Spark copies these
+    as they are, but lists item by item."""
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer((bounds * values.itemsize).astype(np.int32)), pa.py_buffer(np.ascontiguousarray(values))])
+
+
+def _unpacked(column: pa.Array | pa.ChunkedArray, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """All values of rows of bytes, and the rows' bounds."""
+    data, offsets = flat_utf8(column)
+    return data.view(kind), offsets // np.dtype(kind).itemsize
+
+
 def _places(ids: np.ndarray, line: np.ndarray) -> np.ndarray:
     """A hash of each line's document and number."""
     with np.errstate(over="ignore"):
@@ -301,7 +338,7 @@ def _repeated_keys(batches: Iterator[pa.RecordBatch], packs: int) -> Iterator[pa
     """The keys of each batch by pack, as the bytes of one array. What a key repeats
     beyond two times tells nothing more."""
     for batch in batches:
-        keys = np.sort(batch.column(0).flatten().to_numpy())
+        keys = np.sort(_unpacked(batch.column(0), np.int32)[0])
         keys = keys[np.append([True, True], (keys[2:] != keys[1:-1]) | (keys[2:] != keys[:-2]))[: len(keys)]]
         pack = (mix(keys.astype(np.uint64)) % np.uint64(packs)).astype(np.int64)
         order = np.argsort(pack, kind="stable")
@@ -344,10 +381,10 @@ def similar_hashes(lines: DataFrame, first: DataFrame, percent: int) -> DataFram
 
     def with_shared_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in map(first_lines, batches):
-            keys, line = batch.column(5).flatten(), pc.list_parent_indices(batch.column(5))
-            held = pa.array(repeated.value.holds(keys.to_numpy().astype(np.int64).view(np.uint64)))
-            line = line.filter(held)
-            yield pa.RecordBatch.from_arrays([*(batch.column(i).take(line) for i in range(2, 5)), keys.filter(held)], ["code", "more", "size", "key"])
+            keys, bounds = _unpacked(batch.column(5), np.int32)
+            held = repeated.value.holds(keys.astype(np.int64).view(np.uint64))
+            line = pa.array(np.repeat(np.arange(len(batch)), np.diff(bounds))[held])
+            yield pa.RecordBatch.from_arrays([*(batch.column(i).take(line) for i in range(2, 5)), pa.array(keys[held])], ["code", "more", "size", "key"])
 
     packs = max(1, rows * KEYS // _PACK_ROWS)
     keyed = lines.select("id", "line", "code", "more", "size", "keys").mapInArrow(with_shared_keys, "code long, more long, size int, key int")
@@ -355,13 +392,25 @@ def similar_hashes(lines: DataFrame, first: DataFrame, percent: int) -> DataFram
     return packed.applyInArrow(lambda table: _similar_groups(table, percent), "component long, code long").distinct()
 
 
+def _linked(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    """Whether the edit similarity of two word sequences is at least ``percent`` / 100."""
+    longest = max(len(a), len(b))
+    most = longest * (100 - percent) // 100
+    if most_edits(a, b) <= most:
+        return True
+    a, b = a.tolist(), b.tolist()
+    # Every word that isn't common costs the longer line an edit.
+    return (Counter(a) & Counter(b)).total() >= longest - most and word_edits(a, b) <= most
+
+
 def similar_lines(table: pa.Table, percent: int) -> np.ndarray:
-    """For each line (column words), the first line that it is connected to by word edit
+    """For each line (column words, their hashes as bytes), the first line that it is connected to by word edit
     similarities of at least ``percent`` / 100."""
-    words = table["words"].combine_chunks()
-    word, size = words.flatten().to_numpy(), pc.list_value_length(words).to_numpy().astype(np.int64)
-    line, bounds, plain = np.repeat(np.arange(len(size)), size), np.append(0, np.cumsum(size)).tolist(), word.tolist()
-    lines = [plain[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
+    word, bounds = _unpacked(table["words"], np.int64)
+    size, lines = np.diff(bounds), np.split(word, bounds[1:-1])
+    if len(lines) == 2:
+        return np.array([0, 0 if _linked(*lines, percent) else 1])
+    line, bounds = np.repeat(np.arange(len(size)), size), bounds.tolist()
     # The n-th occurrence of a word in its line meets only the n-th ones of other lines,
     # so that lines meet as often as they have words in common.
     order = np.lexsort((word, line))
@@ -392,10 +441,7 @@ def similar_lines(table: pa.Table, percent: int) -> np.ndarray:
             common = shared[i] if shared is not None else np.bincount(np.concatenate([held_by[a:b] for a, b in zip(low[own].tolist(), high[own].tolist())]), minlength=len(lines))
             # Every word that isn't common costs the longer line an edit.
             for j in np.flatnonzero(todo & (100 * common >= percent * np.maximum(size, size[i]))).tolist():
-                longest = max(len(lines[i]), len(lines[j]))
-                most = longest * (100 - percent) // 100
-                # Words changed in place are edits, but often not the fewest.
-                if len(lines[i]) == len(lines[j]) and sum(map(ne, lines[i], lines[j])) <= most or word_edits(lines[i], lines[j]) <= most:
+                if _linked(lines[i], lines[j], percent):
                     root[j], todo[j] = first, False
                     reached.append(j)
     return root
@@ -425,7 +471,7 @@ def repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str =
             rare = ~common.value[_slots(word)]
             equal, similar = line_hashes(word, first), similar_codes(word, first, rare)
             keys, begin = line_keys(word, first, rare)
-            keys = pa.ListArray.from_arrays(pa.array(begin, pa.int32()), pa.array(keys))
+            keys = _packed(keys, begin)
             few = np.flatnonzero(np.diff(first) < least_words)
             equal[few] = plain_hashes(batch.column(1), few)
             full = np.flatnonzero(equal)
@@ -435,9 +481,9 @@ def repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str =
             )
 
     path = work_path(spark, "lines")
-    texts.mapInArrow(read, "id long, line int, equal long, code long, more long, size int, keys array<int>").write.parquet(path)
+    texts.mapInArrow(read, "id long, line int, equal long, code long, more long, size int, keys binary").write.parquet(path)
     lines = spark.read.parquet(path)
-    distinct = lines.groupBy("equal", "code", "more", "size").agg(F.min(F.struct("id", "line")).alias("first")).checkpoint()
+    distinct = lines.groupBy("equal", "code", "more", "size").agg(F.min(F.struct("id", "line")).alias("first"), F.count("*").alias("copies")).checkpoint()
     long_lines = distinct.where(F.col("size") >= least_words)
     # Different lines can share one SimHash; then the hash is a group by itself.
     grouped = long_lines.join(similar_hashes(lines.where(F.col("size") >= least_words), long_lines.select("first.*"), percent), "code", "left").select(F.col("equal").alias("id"), F.coalesce("component", "code").alias("component"))
@@ -454,18 +500,18 @@ def repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str =
             bounds = np.append(0, np.cumsum(size))
             at = np.arange(bounds[-1]) + np.repeat(first[held] - bounds[:-1], size)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(line_hashes(word, first)[held].view(np.int64)), pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(word[at].view(np.int64)))], ["id", "words"]
+                [pa.array(line_hashes(word, first)[held].view(np.int64)), _packed(word[at], bounds)], ["id", "words"]
             )
 
-    compared = texts.mapInArrow(words, "id long, words array<long>")
+    compared = texts.mapInArrow(words, "id long, words binary")
     links = region_links(deal_regions(compared, regions, 2048, 4096), lambda table: similar_lines(table, percent)).where("a <> b")
     grouped = components(links).withColumnRenamed("id", "equal")
-    named = distinct.join(grouped, "equal", "left").select("equal", F.coalesce("component", "equal").alias("component"), "first")
-    kept = named.groupBy("component").agg(F.min("first").alias("kept"))
     # Most lines are alone and equal to none: only the others need to learn what is kept.
-    losers = named.join(kept, "component").where("first <> kept").select("equal")
-    later = lines.join(distinct.select("equal", "first"), "equal").where("struct(id, line) <> first").select("id", "line")
-    return later.unionByName(named.join(losers, "equal", "left_semi").select("first.id", "first.line"))
+    named = distinct.join(grouped, "equal").select("component", "first").checkpoint()
+    kept = named.groupBy("component").agg(F.min("first").alias("kept"))
+    losers = named.join(kept, "component").where("first <> kept").select("first.id", "first.line")
+    later = lines.join(distinct.where("copies > 1").select("equal", "first"), "equal").where("struct(id, line) <> first").select("id", "line")
+    return later.unionByName(losers)
 
 
 def drop_repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", drop_emptied: bool = False, **how) -> DataFrame:

@@ -186,6 +186,30 @@ def test_removed_lines_equal_a_comparison_of_all_pairs(spark):
     assert got <= want and len(got) >= 0.97 * len(want) > 50
 
 
+def test_similar_lines_are_not_compared_again_for_every_key_they_share():
+    """Made-up lines: each of 16 keys is shared by all lines but one."""
+    code = line_dedup.mix(np.arange(1, 18, dtype=np.uint64)).view(np.int64)
+    key, line = (at.ravel() for at in np.indices((16, 17)))
+    held = key != line
+    alike = np.zeros(held.sum(), np.int64)
+    table = pa.table({"key": key[held], "code": alike, "more": alike, "size": alike + 20})
+    assert line_dedup._similar_groups(table, 80).num_rows == 0
+    near = code[0] ^ (np.int64(1) << line[held])
+    groups = line_dedup._similar_groups(table.set_column(1, "code", pa.array(near)), 80)
+    assert len(np.unique(groups["component"])) <= 2 and set(groups["code"].to_pylist()) == set(near.tolist())
+
+
+def test_most_edits_are_no_fewer_than_the_edits():
+    draw = random.Random(3)
+    for _ in range(300):
+        a = [draw.randint(0, 5) for _ in range(draw.randint(0, 12))]
+        b, at = list(a), draw.randint(0, len(a))
+        b[at:at] = range(10, 10 + draw.randint(0, 3))
+        assert line_dedup.most_edits(np.array(a), np.array(b)) == len(b) - len(a) == line_dedup.word_edits(a, b)
+        draw.shuffle(b)
+        assert line_dedup.most_edits(np.array(a), np.array(b)) >= line_dedup.word_edits(a, b)
+
+
 def test_short_lines_and_lines_without_blanks(spark):
     texts = ["Menu\n12\n---\n\n今日は天気がいいから散歩します。", " Menu\r\n13\n---\n\n今日は天気がいいから散歩しよう。", "menu\n12\n今日は天気がいいから散歩します。\n東京"]
     rows = [r.text for r in line_dedup.drop_repeated_lines(frame(spark, texts)).orderBy("doc_id").collect()]

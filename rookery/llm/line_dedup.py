@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rookery.llm.chunks import flat_utf8, mix, numbered, span_hashes, text_batches, word_spans
+from rookery.llm.chunks import flat_utf8, mix, span_hashes, text_batches, word_spans
 from rookery.llm.components import components, spanning
 from rookery.llm.language import _TEXT
 from rookery.llm.phrases import Candidates
@@ -141,7 +141,11 @@ def similar_codes(word: np.ndarray, first: np.ndarray, rare: np.ndarray) -> np.n
     line = np.repeat(np.arange(len(size)), size)
     # Each word counts once per line: else frequent words alone would make
     # all long lines of a language similar.
-    _, once = numbered(word ^ mix(line.astype(np.uint64)))
+    told = word ^ mix(line.astype(np.uint64))
+    order = np.argsort(told)
+    single = np.ones(len(word), bool)
+    single[order[1:][told[order[1:]] == told[order[:-1]]]] = False
+    once = np.flatnonzero(single)
     weight = 1 + 3 * (rare & (size >= _SHORT)[line])[once].astype(np.uint64)
     similar = np.zeros((len(size), 2), np.uint64)
     full = np.flatnonzero(size)
@@ -206,7 +210,7 @@ def common_words(texts: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(1 << _SLOT_BITS, np.int64)
         for batch in text_batches(batches, 0, 1 << 20):
-            seen += np.bincount(_slots(line_words(batch.column(0))[0]), minlength=len(seen))
+            np.add.at(seen, _slots(line_words(batch.column(0))[0]), 1)
         yield pa.RecordBatch.from_arrays([pa.array(range(_SLOT_PARTS)), pa.array([part.tobytes() for part in np.split(seen, _SLOT_PARTS)], pa.binary())], ["part", "seen"])
 
     def added(table: pa.Table) -> pa.Table:
